@@ -8,7 +8,9 @@ import os
 import pytest
 
 from encore.jobs import dimensions as d
+from encore.jobs import lookups as lk
 from encore.jobs import quality as q
+from encore.jobs import staging as st
 from conftest import assert_same_rows
 
 CASES = [
@@ -37,6 +39,17 @@ CASES = [
     (q.check_unique, q.CHECK_UNIQUE_SQL),
     (q.check_references, q.CHECK_REFERENCES_SQL),
     (q.check_max_length, q.CHECK_MAX_LENGTH_SQL),
+    (st.refresh_stage_events, st.REFRESH_STAGE_EVENTS_SQL),
+    (st.warehouse_stage_events, st.WAREHOUSE_STAGE_EVENTS_SQL),
+    (st.log_line_quarantine, st.LOG_LINE_QUARANTINE_SQL),
+    (st.refresh_stage_songs, st.REFRESH_STAGE_SONGS_SQL),
+    (st.warehouse_stage_songs, st.WAREHOUSE_STAGE_SONGS_SQL),
+    (lk.session_item_table, lk.SESSION_ITEM_TABLE_SQL),
+    (lk.user_session_table, lk.USER_SESSION_TABLE_SQL),
+    (lk.song_listeners_table, lk.SONG_LISTENERS_TABLE_SQL),
+    (lk.song_at_session_item, lk.SONG_AT_SESSION_ITEM_SQL),
+    (lk.session_playlist, lk.SESSION_PLAYLIST_SQL),
+    (lk.song_listeners, lk.SONG_LISTENERS_SQL),
 ]
 
 
