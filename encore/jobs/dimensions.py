@@ -16,8 +16,9 @@ from encore.jobs.common import new_store, seeded_store, table
 from encore.operators import dimensions as dims
 from encore.operators import facts
 from encore.operators.quality import check_unique
-from encore.operators.relational import drop_null_keys, filter_plays, preview as preview_rows
-from encore.operators.sinks import insert_ignore, load_dimension as load_dim, upsert
+from encore.operators.relational import filter_plays, preview as preview_rows
+from encore.operators.merges import merge_artists, merge_songs, merge_users
+from encore.operators.sinks import load_dimension as load_dim
 from encore.schemas import REFRESH_EVENTS_SPEC, REFRESH_SONGS_SPEC
 from encore.functions.time import epoch_ms_to_timestamp
 
@@ -292,35 +293,6 @@ FROM activity_log WHERE page = 'NextSong'
 """
 
 
-def merge_users(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Upsert each play's user: the user's last play in arrival order replaces all fields."""
-    plays = filter_plays(events).where(F.col("userId") != F.lit(""))
-    rows = plays.select(F.col("userId").cast("bigint").alias("user_id"),
-                        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                        "gender", "level", "file_path", "line_no")
-    return upsert(stored.select("user_id", "first_name", "last_name", "gender", "level"),
-                  rows, ["user_id"], ["file_path", "line_no"])
-
-
-def merge_songs(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Insert new songs from each file's first record; stored rows win."""
-    firsts = drop_null_keys(records.where(F.col("line_no") == 0), ["song_id"])
-    rows = firsts.select("song_id", "title", "artist_id", "year", "duration", "file_path", "line_no")
-    return insert_ignore(stored.select("song_id", "title", "artist_id", "year", "duration"),
-                         rows, ["song_id"], ["file_path", "line_no"])
-
-
-def merge_artists(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Insert new artists from each file's first record; stored rows win."""
-    firsts = drop_null_keys(records.where(F.col("line_no") == 0), ["artist_id"])
-    rows = firsts.select("artist_id", F.col("artist_name").alias("name"),
-                         F.col("artist_location").alias("location"),
-                         F.col("artist_latitude").alias("latitude"),
-                         F.col("artist_longitude").alias("longitude"), "file_path", "line_no")
-    return insert_ignore(stored.select("artist_id", "name", "location", "latitude", "longitude"),
-                         rows, ["artist_id"], ["file_path", "line_no"])
-
-
 def _merge_job(spark, data_dir, job, name, stored_name, merge, source, null_cols):
     store = seeded_store(spark, data_dir, job, {name: stored_name})
     merged = merge(store.read(name), table(spark, data_dir, source))

@@ -46,8 +46,11 @@ def play_history_extract(csv_events: DataFrame, keep_order: bool = True) -> Data
     return rows.select(*EXTRACT_COLUMNS, *(ARRIVAL if keep_order else []))
 
 
-def session_item_rows(extract: DataFrame) -> DataFrame:
-    """One row per (sessionId, itemInSession): artist, song_title and song_length (32-bit float)."""
+def session_item_rows(extract: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """One row per (sessionId, itemInSession): artist, song_title and song_length (32-bit float).
+
+    With ``with_arrival`` the winning row's (file_name, line_no) is kept, for later merges.
+    """
     rows = extract.select(
         to_whole_number("sessionId", "bigint").alias("sessionId"),
         to_whole_number("itemInSession", "int").alias("itemInSession"),
@@ -55,7 +58,7 @@ def session_item_rows(extract: DataFrame) -> DataFrame:
         F.nullif(F.trim("length"), F.lit("")).try_cast("float").alias("song_length"), *ARRIVAL)
     rows = drop_null_keys(rows, ["sessionId", "itemInSession"])
     return last_per_key(rows, ["sessionId", "itemInSession"], ARRIVAL,
-                        keep=["artist", "song_title", "song_length"])
+                        keep=["artist", "song_title", "song_length"] + (ARRIVAL if with_arrival else []))
 
 
 def user_session_rows(extract: DataFrame) -> DataFrame:

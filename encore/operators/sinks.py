@@ -101,6 +101,31 @@ class TableStore:
         writer.save(target)
         return target
 
+    def write_version(self, name: str, df: DataFrame, version: int,
+                      partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> bool:
+        """Write ``df`` as version ``version`` unless that version, or a later one, is complete.
+
+        For jobs that replay a step after a failure (a stream re-running a
+        batch): the step writes the same version again, and a version already
+        complete is not written twice.  Returns whether anything was written.
+        A version folder left incomplete by a failed attempt receives the new
+        files beside the failed attempt's uncommitted ones, which readers ignore.
+        """
+        done = [int(_VERSION.match(v).group(1)) for v in self.versions(name)]
+        if done and max(done) >= version:
+            return False
+        target = f"{self._table_dir(name)}/v{version:06d}"
+        mode = "append" if fs.exists(self.spark, target) else "errorifexists"
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
+        writer = df.write.mode(mode).format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(target)
+        return True
+
     def write_bucketed(self, name: str, df: DataFrame, buckets: int, by: list[str],
                        sort_by: list[str] | None = None) -> str:
         """A new version bucketed by ``by`` and sorted by ``sort_by`` within each bucket.
@@ -110,6 +135,9 @@ class TableStore:
         """
         target = self._next_version_path(name)
         table = f"encore_{re.sub(r'[^0-9A-Za-z_]', '_', name)}_{target.rsplit('/v', 1)[1]}"
+        # Hash-partition on the bucket key first, the same way bucketing hashes,
+        # so each task writes one file per bucket instead of one per bucket per task.
+        df = df.repartition(buckets, *by)
         writer = df.write.format("parquet").bucketBy(buckets, *by).option("path", target)
         if sort_by:
             writer = writer.sortBy(*sort_by)

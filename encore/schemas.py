@@ -123,3 +123,56 @@ LOG_TEXT_BOUNDS = {
         "location", "method", "page", "song", "userAgent",
     ]
 }
+
+# Declared NOT NULL columns, per load profile.
+WAREHOUSE_NOT_NULL = {
+    "songplays": ["start_time", "user_id", "song_id", "artist_id"],
+    "users": ["user_id", "first_name", "last_name", "gender", "level"],
+    "songs": ["song_id", "title", "artist_id", "year"],
+    "artists": ["artist_id", "name"],
+    "time": ["start_time", "hour", "day", "week", "month", "year", "weekday"],
+}
+REFRESH_NOT_NULL = {
+    "songplays": ["songplay_id", "start_time", "user_id"],
+    "users": ["user_id"],
+    "songs": ["song_id"],
+    "artists": ["artist_id"],
+}
+OLTP_NOT_NULL = {
+    "users": ["first_name", "last_name", "gender"],
+    "songs": ["title"],
+    "artists": ["name"],
+}
+OLTP_KEYS = {
+    "songplays": ["file_path", "line_no"],
+    "users": ["user_id"],
+    "songs": ["song_id"],
+    "artists": ["artist_id"],
+    "time": ["start_time"],
+}
+
+# 256-byte bounds of the reload profile's star and staging text columns.
+STAR_TEXT_BOUNDS = {
+    "songplays": {c: 256 for c in ["level", "song_id", "artist_id", "location", "user_agent"]},
+    "users": {c: 256 for c in ["first_name", "last_name", "gender", "level"]},
+    "songs": {c: 256 for c in ["song_id", "title", "artist_id"]},
+    "artists": {c: 256 for c in ["artist_id", "name", "location"]},
+}
+
+# Empty-table DDL of the warehouse profile's staging and star tables.
+WAREHOUSE_DDL = {
+    "staging_events": ", ".join(
+        f"{n} {'timestamp_ntz' if t == 'epoch_ms' else t}" for n, t in WAREHOUSE_EVENTS_SPEC),
+    "staging_songs": ", ".join(f"{n} {t}" for n, t in WAREHOUSE_SONGS_SPEC),
+    "songplays": ("songplay_id bigint, start_time timestamp_ntz, user_id int, level string, "
+                  "song_id string, artist_id string, session_id bigint, location string, "
+                  "user_agent string"),
+    "users": "user_id int, first_name string, last_name string, gender string, level string",
+    "songs": "song_id string, title string, artist_id string, year int, duration double",
+    "artists": "artist_id string, name string, location string, latitude double, longitude double",
+    "time": ("start_time timestamp_ntz, hour int, day int, week int, month int, year int, "
+             "weekday string"),
+}
+
+# Log fields with the types the JSON log carries, as a staging spec.
+LOG_SPEC = [(f.name, f.dataType.simpleString()) for f in LOG_SCHEMA.fields]
