@@ -92,7 +92,7 @@ def songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     (year, artist_id) and read back."""
     store = new_store(spark, "songs_distinct")
     store.write("songs", dims.songs_distinct(table(spark, data_dir, "song_records")),
-                partition_by=["year", "artist_id"])
+                partition_by=["year", "artist_id"], spread="values")
     return store.read("songs", schema=SONGS_SCHEMA).select(
         "song_id", "title", "artist_id", "year", "duration")
 

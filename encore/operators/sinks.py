@@ -74,13 +74,21 @@ class TableStore:
         return reader.format(fmt).load(p)
 
     def write(self, name: str, df_or_sql, mode: str = "overwrite", partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None, fmt: str = "parquet", **options) -> str:
+              sort_within: list[str] | None = None, fmt: str = "parquet", spread: str = "size",
+              **options) -> str:
         """Write a table and return the folder written.
 
         ``overwrite`` writes a new version; ``append`` adds files to the current
         version (or starts the first).  ``partition_by`` gives a Hive-style
-        folder per value; rows are rebalanced on those columns first so each
-        folder gets a few well-sized files, with skewed values split by AQE.
+        folder per value.  How rows reach the writing tasks first:
+
+        * ``spread="size"`` (default): rebalanced on the partition columns; AQE
+          cuts the data into well-sized tasks and splits a skewed value (a busy
+          month) across several, so each folder gets a few large files.
+        * ``spread="values"``: hash-partitioned on the partition columns into
+          ``spark.sql.shuffle.partitions`` tasks, for small tables with very many
+          folders (songs by artist), where creating the files is the cost and
+          size-based coalescing would leave one task creating them all.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -91,7 +99,10 @@ class TableStore:
             writer_mode = "errorifexists"
         else:
             writer_mode = "append"
-        if partition_by:
+        if partition_by and spread == "values":
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(tasks, *partition_by)
+        elif partition_by:
             df = df.hint("rebalance", *partition_by)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
@@ -150,9 +161,10 @@ def write_parquet(store: TableStore, name: str, df: DataFrame) -> str:
     return store.write(name, df, "overwrite")
 
 
-def write_partitioned(store: TableStore, name: str, df: DataFrame, cols: list[str]) -> str:
-    """Overwrite a table partitioned by ``cols``."""
-    return store.write(name, df, "overwrite", partition_by=cols)
+def write_partitioned(store: TableStore, name: str, df: DataFrame, cols: list[str],
+                      spread: str = "size") -> str:
+    """Overwrite a table partitioned by ``cols``; see :meth:`TableStore.write` for ``spread``."""
+    return store.write(name, df, "overwrite", partition_by=cols, spread=spread)
 
 
 CSV_WRITE_OPTIONS = {
