@@ -16,6 +16,7 @@ writer per table is assumed; there is no transaction across tables.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,7 +146,7 @@ class TableStore:
         aggregations on ``by`` over that table then need no shuffle.
         """
         target = self._next_version_path(name)
-        table = f"encore_{re.sub(r'[^0-9A-Za-z_]', '_', name)}_{target.rsplit('/v', 1)[1]}"
+        table = f"encore_{re.sub(r'[^0-9A-Za-z_]', '_', name)}_{uuid.uuid4().hex[:16]}"
         # Hash-partition on the bucket key first, the same way bucketing hashes,
         # so each task writes one file per bucket instead of one per bucket per task.
         df = df.repartition(buckets, *by)
