@@ -103,13 +103,23 @@ def dense_ids(df: DataFrame, name: str, group: str, order: list[str], base: int
 
 def file_row_ordinal(df: DataFrame, file_col: str, block_col: str, seq_col: str,
                      name: str = "line_no") -> DataFrame:
-    """0-based position of each row within its file.
+    """0-based position of each row within its file, without shuffling the rows.
 
     ``block_col`` is the start of the file split a row was read from and
-    ``seq_col`` a ``monotonically_increasing_id`` taken at the scan, which
-    grows in read order within a split.  Ranking by both within a file gives the
-    line order even when a file is split across tasks.  One file goes to one
-    task, so a file is the largest unit of work here.
+    ``seq_col`` a ``monotonically_increasing_id`` taken at the scan; within a
+    split it grows by one per row in read order.  A small aggregate gives, per
+    split, its first id and row count; the counts of a file's earlier splits
+    give the split's offset.  That table has one row per input split (input
+    size over the split size), so it is broadcast to the rows, which are never
+    shuffled or sorted.  Both sides scan the same files with the same split
+    layout, so their ids agree.
     """
-    w = Window.partitionBy(file_col).orderBy(block_col, seq_col)
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    splits = df.groupBy(file_col, block_col).agg(F.min(seq_col).alias("_first"),
+                                                 F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select(file_col, block_col, "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (df.join(F.broadcast(offsets), [file_col, block_col])
+            .withColumn(name, (F.col("_before") + F.col(seq_col) - F.col("_first")).cast("int"))
+            .drop("_first", "_before"))
