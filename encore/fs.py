@@ -1,7 +1,8 @@
 """Small file-system helpers over the Hadoop FileSystem API.
 
 Used to find table versions and to qualify paths; they work the same on a local
-disk, HDFS or an object store.  Nothing here deletes anything.
+disk, HDFS or an object store.  The one delete helper is for folders a job made
+itself earlier in the same run.
 """
 
 from __future__ import annotations
@@ -47,3 +48,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself during this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)

@@ -102,8 +102,16 @@ def dense_ids(df: DataFrame, name: str, group: str, order: list[str], base: int
 
 
 def file_row_ordinal(df: DataFrame, file_col: str, block_col: str, seq_col: str,
-                     name: str = "line_no") -> DataFrame:
-    """0-based position of each row within its file, without shuffling the rows.
+                     name: str = "line_no", method: str = "offsets") -> DataFrame:
+    """0-based position of each row within its file.
+
+    ``method="window"`` ranks rows by (split, scan order) in a window per file:
+    one scan, but the rows are shuffled by file.  That suits small data in many
+    tiny files (a song catalogue), where opening each file twice costs more than
+    shuffling the rows.
+
+    ``method="offsets"`` (default) does not shuffle the rows, for large inputs
+    in fewer, bigger files (activity logs):
 
     ``block_col`` is the start of the file split a row was read from and
     ``seq_col`` a ``monotonically_increasing_id`` taken at the scan; within a
@@ -114,6 +122,9 @@ def file_row_ordinal(df: DataFrame, file_col: str, block_col: str, seq_col: str,
     shuffled or sorted.  Both sides scan the same files with the same split
     layout, so their ids agree.
     """
+    if method == "window":
+        w = Window.partitionBy(file_col).orderBy(block_col, seq_col)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
     splits = df.groupBy(file_col, block_col).agg(F.min(seq_col).alias("_first"),
                                                  F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(

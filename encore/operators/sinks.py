@@ -44,22 +44,33 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _numbers(self, name: str) -> list[int]:
+        return sorted(int(_VERSION.match(v).group(1))
+                      for v in fs.child_dirs(self.spark, self._table_dir(name)) if _VERSION.match(v))
+
+    def version_path(self, name: str, number: int) -> str:
+        return f"{self._table_dir(name)}/v{number:06d}"
+
     def versions(self, name: str) -> list[str]:
         """Complete versions of ``name``, oldest first."""
-        base = self._table_dir(name)
-        names = [v for v in fs.child_dirs(self.spark, base) if _VERSION.match(v)]
-        return [v for v in names if fs.exists(self.spark, f"{base}/{v}/_SUCCESS")]
+        return [f"v{n:06d}" for n in self._numbers(name)
+                if fs.exists(self.spark, f"{self.version_path(name, n)}/_SUCCESS")]
+
+    def latest(self, name: str) -> int | None:
+        """Number of the newest complete version, found from the newest down."""
+        for n in reversed(self._numbers(name)):
+            if fs.exists(self.spark, f"{self.version_path(name, n)}/_SUCCESS"):
+                return n
+        return None
 
-    def _next_version_path(self, name: str) -> str:
-        base = self._table_dir(name)
-        taken = [int(_VERSION.match(v).group(1))
-                 for v in fs.child_dirs(self.spark, base) if _VERSION.match(v)]
-        return f"{base}/v{(max(taken) + 1 if taken else 1):06d}"
+    def _nextversion_path(self, name: str) -> str:
+        taken = self._numbers(name)
+        return self.version_path(name, (taken[-1] + 1) if taken else 1)
 
     def path(self, name: str) -> str | None:
         """Folder of the current version, or None if the table has none."""
-        vs = self.versions(name)
-        return f"{self._table_dir(name)}/{vs[-1]}" if vs else None
+        n = self.latest(name)
+        return None if n is None else self.version_path(name, n)
 
     def exists(self, name: str) -> bool:
         return self.path(name) is not None
@@ -96,7 +107,7 @@ class TableStore:
         df = _as_frame(self.spark, df_or_sql)
         target = self.path(name) if mode == "append" else None
         if target is None:
-            target = self._next_version_path(name)
+            target = self._nextversion_path(name)
             writer_mode = "errorifexists"
         else:
             writer_mode = "append"
@@ -123,10 +134,10 @@ class TableStore:
         A version folder left incomplete by a failed attempt receives the new
         files beside the failed attempt's uncommitted ones, which readers ignore.
         """
-        done = [int(_VERSION.match(v).group(1)) for v in self.versions(name)]
-        if done and max(done) >= version:
+        done = self.latest(name)
+        if done is not None and done >= version:
             return False
-        target = f"{self._table_dir(name)}/v{version:06d}"
+        target = self.version_path(name, version)
         mode = "append" if fs.exists(self.spark, target) else "errorifexists"
         if partition_by:
             df = df.hint("rebalance", *partition_by)
@@ -145,7 +156,7 @@ class TableStore:
         Written through a catalog table so the bucketing is recorded; joins and
         aggregations on ``by`` over that table then need no shuffle.
         """
-        target = self._next_version_path(name)
+        target = self._nextversion_path(name)
         table = f"encore_{re.sub(r'[^0-9A-Za-z_]', '_', name)}_{uuid.uuid4().hex[:16]}"
         # Hash-partition on the bucket key first, the same way bucketing hashes,
         # so each task writes one file per bucket instead of one per bucket per task.

@@ -11,6 +11,9 @@ Batch ``b`` writes version ``b + 2`` of the table (version 1 is the seed); a
 batch replayed after a restart finds its version complete and writes nothing.
 Each batch rewrites the whole table: fine for dimension-sized tables; for
 larger ones partition the state by key hash and rewrite only touched parts.
+A running stream removes the versions it wrote itself once two newer ones are
+complete, so a reader of the previous version is never cut off and storage
+does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore import fs
 from encore.operators.relational import last_per_key
 from encore.operators.sinks import TableStore
 
@@ -34,15 +38,24 @@ def seed(store: TableStore, name: str, rows: DataFrame, arrival: list[str], arri
 
 def upsert_batch(store: TableStore, name: str, rows: DataFrame, key: list[str], arrival: list[str],
                  batch_id: int, partition_by: list[str] | None = None,
-                 sort_within: list[str] | None = None) -> bool:
-    """Merge one batch's rows (with arrival columns) into the table; returns whether written."""
+                 sort_within: list[str] | None = None, written: list[int] | None = None) -> bool:
+    """Merge one batch's rows (with arrival columns) into the table; returns whether written.
+
+    ``written`` collects the versions this run has written; those older than the
+    two newest are removed after each write.
+    """
     version = batch_id + SEED_VERSION + 1
-    done = store.versions(name)
-    if done and int(done[-1][1:]) >= version:
+    done = store.latest(name)
+    if done is not None and done >= version:
         return False
     current = store.read(name)
     columns = current.columns
     merged = last_per_key(current.unionByName(rows.select(*columns)), key, arrival,
                           keep=[c for c in columns if c not in key])
-    return store.write_version(name, merged.select(*columns), version,
-                               partition_by=partition_by, sort_within=sort_within)
+    wrote = store.write_version(name, merged.select(*columns), version,
+                                partition_by=partition_by, sort_within=sort_within)
+    if wrote and written is not None:
+        written.append(version)
+        while len(written) > 2:
+            fs.remove_own_folder(store.spark, store.version_path(name, written.pop(0)))
+    return wrote

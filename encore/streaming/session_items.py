@@ -36,9 +36,12 @@ def start_session_item_stream(spark: SparkSession, csv_root: str, store: TableSt
     """Create the table empty (first start only), then upsert every batch by key."""
     keyed_state.seed(store, TABLE, spark.createDataFrame([], EMPTY), ARRIVAL, ["string", "int"])
 
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed_state.upsert_batch(store, TABLE, batch_items(batch, buckets), KEY, ARRIVAL, batch_id,
-                                 partition_by=["bucket"], sort_within=["bucket", *KEY])
+                                 partition_by=["bucket"], sort_within=["bucket", *KEY],
+                                 written=written)
 
     writer = (csv_stream(spark, csv_root, max_files_per_trigger).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -37,8 +37,11 @@ def start_users_stream(spark: SparkSession, log_root: str, store: TableStore, st
     """Seed the table from the stored users (first start only), then upsert every batch."""
     keyed_state.seed(store, TABLE, stored_users.select(*USER_COLUMNS), ARRIVAL, ["string", "int"])
 
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_state.upsert_batch(store, TABLE, batch_users(batch), ["user_id"], ARRIVAL, batch_id)
+        keyed_state.upsert_batch(store, TABLE, batch_users(batch), ["user_id"], ARRIVAL, batch_id,
+                                 written=written)
 
     writer = (log_stream(spark, log_root, max_files_per_trigger).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -1,4 +1,4 @@
-"""Each data-set job against its reference SQL in DuckDB, over the smallest data set
+"""Each data-set job against SQL that states its expected result, run in DuckDB, over the smallest data set
 and over the copy with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
