@@ -29,11 +29,18 @@ FACT_SCHEMA = ("songplay_id bigint, start_time timestamp_ntz, user_id string, le
 
 
 def batch_writer(spark: SparkSession, songs: DataFrame, table_path: str):
-    """The foreachBatch function that appends one batch of fact rows."""
+    """The foreachBatch function that appends one batch of fact rows.
+
+    Only the first batch of a run can be one that an earlier run already wrote
+    (Spark re-runs at most the last uncommitted batch after a restart), so only
+    that batch looks for its ids in the table; the look-up reads Parquet
+    statistics of the id column.
+    """
+    first = {"batch": True}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lo, hi = batch_id << BATCH_ID_SHIFT, (batch_id + 1) << BATCH_ID_SHIFT
-        if fs.exists(spark, table_path) and (
+        if first.pop("batch", False) and fs.exists(spark, table_path) and (
                 spark.read.schema(FACT_SCHEMA).parquet(table_path)
                 .where((F.col("songplay_id") >= lo) & (F.col("songplay_id") < hi))
                 .limit(1).count() > 0):

@@ -230,3 +230,37 @@ def test_session_item_stream_matches_latest_row(spark, tmp_path):
     got = {(r.sessionId, r.itemInSession): r.song_title for r in session_items.read_items(store).collect()}
     assert got == {(139, 1): "New", (139, 2): "Other"}
 
+
+
+def test_replayed_batches_are_not_written_twice(spark, inputs):
+    from pyspark.sql import functions as F
+
+    from encore.schemas import LOG_SCHEMA
+    from encore.sources.files import relative_path
+    from encore.streaming import keyed_state
+    from encore.streaming.songplays import batch_writer
+
+    songs_root, logs = inputs
+    songs_df = songs_distinct(read_song_tree(spark, songs_root, position=False))
+    batch = (spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").json(logs)
+             .select("*", relative_path(spark, logs).alias("file_path")))
+    table = f"{fresh_work_dir(spark, 'test-replay')}/fact"
+    batch_writer(spark, songs_df, table)(batch, 0)
+    first = songplays.read_fact(spark, table).count()
+    batch_writer(spark, songs_df, table)(batch, 0)   # a new run re-running batch 0
+    assert songplays.read_fact(spark, table).count() == first == 8
+    batch_writer(spark, songs_df, table)(batch, 1)
+    assert songplays.read_fact(spark, table).select("songplay_id").distinct().count() == 16
+
+    store = TableStore(spark, fresh_work_dir(spark, "test-replay-state"))
+    keyed_state.seed(store, "t", spark.createDataFrame([(1, "a")], "k int, v string"),
+                     ["f", "n"], ["string", "int"])
+    rows = spark.createDataFrame([(1, "b", "x", 0), (2, "c", "x", 1)], "k int, v string, f string, n int")
+    written: list[int] = []
+    assert keyed_state.upsert_batch(store, "t", rows, ["k"], ["f", "n"], 0, written=written)
+    assert not keyed_state.upsert_batch(store, "t", rows, ["k"], ["f", "n"], 0, written=written)
+    for b in (1, 2, 3):
+        keyed_state.upsert_batch(store, "t", rows.withColumn("v", F.lit(f"v{b}")), ["k"], ["f", "n"], b,
+                                 written=written)
+    assert store.versions("t") == ["v000001", "v000004", "v000005"]
+    assert sorted(tuple(r) for r in store.read("t").select("k", "v").collect()) == [(1, "v3"), (2, "v3")]
