@@ -259,14 +259,17 @@ def bucket_filter(values: dict[str, tuple[object, str]], buckets: int) -> Column
 
 
 def write_distributed(store: TableStore, name: str, df: DataFrame, dist_key: str | None,
-                      sort_key: str | None, buckets: int = 16) -> str:
+                      sort_key: str | None, buckets: int | None = None) -> str:
     """Place rows by a distribution key and order them by a sort key.
 
     With a distribution key the table is bucketed on it (co-located joins and
-    aggregations); with only a sort key it is range-partitioned and sorted, so
-    min/max statistics let scans skip files.
+    aggregations), in ``buckets`` buckets, by default as many as the session's
+    shuffle partitions so that bucket size follows the cluster's sizing.  With
+    only a sort key it is range-partitioned and sorted, so min/max statistics
+    let scans skip files.
     """
     if dist_key:
+        buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
         return store.write_bucketed(name, df, buckets, [dist_key], [sort_key] if sort_key else None)
     if sort_key:
         ranged = df.repartitionByRange(sort_key).sortWithinPartitions(sort_key)

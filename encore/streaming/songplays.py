@@ -45,9 +45,9 @@ def batch_writer(spark: SparkSession, songs: DataFrame, table_path: str):
                 .where((F.col("songplay_id") >= lo) & (F.col("songplay_id") < hi))
                 .limit(1).count() > 0):
             return
-        rows = lake_fact_rows(batch, songs, carry=("file_path",))
+        rows = lake_fact_rows(batch, songs, carry=("file_path", "_block"))
         order = [c for c in LAKE_COLUMNS if c != "songplay_id"]
-        numbered = dense_ids(rows, "songplay_id", "file_path", order, base=lo)
+        numbered = dense_ids(rows, "songplay_id", ["file_path", "_block"], order, base=lo)
         (numbered.select(*LAKE_COLUMNS).write.mode("append")
          .partitionBy("year", "month").parquet(table_path))
 

@@ -243,7 +243,8 @@ def test_replayed_batches_are_not_written_twice(spark, inputs):
     songs_root, logs = inputs
     songs_df = songs_distinct(read_song_tree(spark, songs_root, position=False))
     batch = (spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").json(logs)
-             .select("*", relative_path(spark, logs).alias("file_path")))
+             .select("*", relative_path(spark, logs).alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("_block")))
     table = f"{fresh_work_dir(spark, 'test-replay')}/fact"
     batch_writer(spark, songs_df, table)(batch, 0)
     first = songplays.read_fact(spark, table).count()
