@@ -96,3 +96,24 @@ def test_result_order(spark):
     assert [r.session_id for r in sort_rows(df, "session_id", descending=True).collect()] == [5, 2, 1, 0]
 
 
+
+
+def test_inferred_read_union_and_parquet_round_trip(spark, tmp_path):
+    from encore.operators.relational import find_song, union_batches
+    from encore.sources.files import read_json_inferred, read_parquet_table
+
+    (tmp_path / "a.json").write_text('{"song_id":"SO1","title":"Tune","artist_id":"AR1","duration":200.5}\n')
+    (tmp_path / "b.json").write_text('{"song_id":"SO2","title":"Tune","artist_id":"AR1","duration":200.5}\n')
+    songs = read_json_inferred(spark, str(tmp_path / "*.json"))
+    assert dict(songs.dtypes)["duration"] == "double"
+    both = union_batches([songs.where("song_id = 'SO1'"), songs, songs.where("song_id = 'SO2'")])
+    assert both.count() == 4
+    artists = spark.createDataFrame([("AR1", "Band")], "artist_id string, name string")
+    got = sorted(r.song_id for r in find_song(songs, artists, "Tune", "Band", 200.5).collect())
+    assert got == ["SO1", "SO2"]
+    assert find_song(songs, artists, "tune", "Band", 200.5).count() == 0
+    out = str(tmp_path / "t")
+    songs.write.partitionBy("artist_id").parquet(out)
+    back = read_parquet_table(spark, out, "song_id string, title string, duration double, artist_id string")
+    assert sorted(tuple(r) for r in back.collect()) == [
+        ("SO1", "Tune", 200.5, "AR1"), ("SO2", "Tune", 200.5, "AR1")]
