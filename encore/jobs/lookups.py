@@ -8,12 +8,9 @@ most items, the song with the most listeners (ties go to the smallest key).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from encore.functions.keys import to_whole_number
 from encore.jobs.common import new_store, table
 from encore.operators import keyed
-from encore.operators.relational import drop_null_keys
 from encore.operators.sinks import TableStore
 
 
@@ -43,25 +40,12 @@ def song_listeners_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.read_lookup_table(store, keyed.SONG_LISTENERS)
 
 
-def _keys(extract: DataFrame) -> DataFrame:
-    return extract.select(
-        "song",
-        to_whole_number("userId", "int").alias("userId"),
-        to_whole_number("sessionId", "bigint").alias("sessionId"),
-        to_whole_number("itemInSession", "int").alias("itemInSession"))
-
-
 def song_at_session_item(spark: SparkSession, data_dir: str, session_id: int | None = None,
                          item: int | None = None) -> DataFrame:
     """Artist, title and length of the song heard at one session and item."""
     store, extract = _built(spark, data_dir, "song_at_session_item", keyed.SESSION_ITEM)
     if session_id is None:
-        pick = (drop_null_keys(_keys(extract), ["sessionId", "itemInSession"])
-                .groupBy("sessionId", "itemInSession").count()
-                .orderBy(F.desc("count"), "sessionId", "itemInSession").first())
-        if pick is None:
-            return keyed.song_at_session_item(store, -1, -1)
-        session_id, item = pick["sessionId"], pick["itemInSession"]
+        session_id, item = keyed.sample_lookups(extract).get("song_at_session_item", (-1, -1))
     return keyed.song_at_session_item(store, session_id, item)
 
 
@@ -70,12 +54,7 @@ def session_playlist(spark: SparkSession, data_dir: str, user_id: int | None = N
     """The songs one user heard in one session, in item order."""
     store, extract = _built(spark, data_dir, "session_playlist", keyed.USER_SESSION)
     if user_id is None:
-        pick = (drop_null_keys(_keys(extract), ["userId", "sessionId", "itemInSession"])
-                .groupBy("userId", "sessionId").agg(F.count_distinct("itemInSession").alias("n"))
-                .orderBy(F.desc("n"), "userId", "sessionId").first())
-        if pick is None:
-            return keyed.session_playlist(store, -1, -1)
-        user_id, session_id = pick["userId"], pick["sessionId"]
+        user_id, session_id = keyed.sample_lookups(extract).get("session_playlist", (-1, -1))
     return keyed.session_playlist(store, user_id, session_id)
 
 
@@ -83,12 +62,7 @@ def song_listeners(spark: SparkSession, data_dir: str, song: str | None = None)
     """First and last names of the users who listened to one song, in user id order."""
     store, extract = _built(spark, data_dir, "song_listeners", keyed.SONG_LISTENERS)
     if song is None:
-        pick = (drop_null_keys(_keys(extract), ["song", "userId"])
-                .groupBy("song").agg(F.count_distinct("userId").alias("n"))
-                .orderBy(F.desc("n"), "song").first())
-        if pick is None:
-            return keyed.song_listeners(store, "")
-        song = pick["song"]
+        (song,) = keyed.sample_lookups(extract).get("song_listeners", ("",))
     return keyed.song_listeners(store, song)
 
 

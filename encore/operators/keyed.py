@@ -113,6 +113,36 @@ def _keyed(store: TableStore, layout: dict, values: dict, buckets: int) -> DataF
     return store.read(layout["name"]).where(bucket_filter(typed, buckets))
 
 
+def sample_lookups(extract: DataFrame) -> dict[str, tuple]:
+    """Keys worth looking up, chosen from the extract by aggregation: the session item
+    logged most often, the user session with the most items, and the song with the
+    most listeners (ties go to the smallest key).  Keys that do not occur are left out.
+
+    Each choice is a grouped count and a top-1, so one row per choice reaches the driver.
+    """
+    keys = extract.select(
+        "song", to_whole_number("userId", "int").alias("userId"),
+        to_whole_number("sessionId", "bigint").alias("sessionId"),
+        to_whole_number("itemInSession", "int").alias("itemInSession"))
+    picks = {}
+    item = (drop_null_keys(keys, ["sessionId", "itemInSession"])
+            .groupBy("sessionId", "itemInSession").count()
+            .orderBy(F.desc("count"), "sessionId", "itemInSession").first())
+    if item is not None:
+        picks["song_at_session_item"] = (item["sessionId"], item["itemInSession"])
+    session = (drop_null_keys(keys, ["userId", "sessionId", "itemInSession"])
+               .groupBy("userId", "sessionId").agg(F.count_distinct("itemInSession").alias("n"))
+               .orderBy(F.desc("n"), "userId", "sessionId").first())
+    if session is not None:
+        picks["session_playlist"] = (session["userId"], session["sessionId"])
+    song = (drop_null_keys(keys, ["song", "userId"])
+            .groupBy("song").agg(F.count_distinct("userId").alias("n"))
+            .orderBy(F.desc("n"), "song").first())
+    if song is not None:
+        picks["song_listeners"] = (song["song"],)
+    return picks
+
+
 def song_at_session_item(store: TableStore, session_id: int, item: int,
                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Artist, title and length of the play at one session and item: zero or one row."""
