@@ -35,21 +35,6 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a note); fails if it exists."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job wrote itself during this run."""
     fs, hpath = _fs(spark, path)

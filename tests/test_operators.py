@@ -9,7 +9,7 @@ from encore.operators import dimensions as dims
 from encore.operators import facts, keyed, quality
 from encore.operators.merges import merge_artists, merge_facts, merge_songs, merge_users
 from encore.operators.relational import lookup_first_match, preview
-from encore.operators.sinks import TableStore, load_dimension, upsert
+from encore.operators.sinks import TableStore, insert_ignore, load_dimension, upsert
 from encore.schemas import REFRESH_EVENTS_SPEC, REFRESH_SONGS_SPEC
 from encore.session import fresh_work_dir
 from helpers import log_df, play, record, records_df
@@ -218,6 +218,8 @@ def test_upsert_by_key(spark):
     rows = spark.createDataFrame([(2, "c", 0), (2, "d", 1), (3, "e", 0)], "k int, v string, o int")
     got = sorted(tuple(r) for r in upsert(target, rows, ["k"], ["o"]).collect())
     assert got == [(1, "a"), (2, "d"), (3, "e")]
+    kept = sorted(tuple(r) for r in insert_ignore(target, rows, ["k"], ["o"]).collect())
+    assert kept == [(1, "a"), (2, "b"), (3, "e")]
 
 
 def test_no_python_functions_in_plans(spark):
