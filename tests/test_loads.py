@@ -265,3 +265,13 @@ def test_replayed_batches_are_not_written_twice(spark, inputs):
                                  written=written)
     assert store.versions("t") == ["v000001", "v000004", "v000005"]
     assert sorted(tuple(r) for r in store.read("t").select("k", "v").collect()) == [(1, "v3"), (2, "v3")]
+
+
+def test_command_line_runs_a_load(spark, inputs, capsys):
+    from encore.__main__ import main
+
+    songs_root, logs = inputs
+    out = fresh_work_dir(spark, "test-cli")
+    assert main(["refresh", "--songs", songs_root, "--logs", logs, "--out", out]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["songplays"] == "6" and printed["time"] == "6"
