@@ -80,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
         _report(oltp.merge_oltp_star(spark, args.songs, args.logs, args.out, stored=stored), star)
     elif args.command == "lookup":
         store = lookup.build_lookup_tables(spark, args.csv, args.out, buckets=args.buckets)
-        _report(store, ["extract", "session_item", "user_session", "song_listeners"])
+        print(f"extract\t{lookup.read_extract(store).count()}")
+        _report(store, ["session_item", "user_session", "song_listeners"])
     else:
         if args.command == "stream-songplays":
             songs = songs_distinct(read_song_tree(spark, args.songs, position=False))

@@ -275,3 +275,19 @@ def test_command_line_runs_a_load(spark, inputs, capsys):
     assert main(["refresh", "--songs", songs_root, "--logs", logs, "--out", out]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert printed["songplays"] == "6" and printed["time"] == "6"
+
+
+def test_command_line_builds_lookup_tables(spark, tmp_path, capsys):
+    from encore.__main__ import main
+
+    root = tmp_path / "csv"
+    root.mkdir()
+    with open(root / "2018-11-01-events.csv", "w", encoding="utf-8", newline="") as f:
+        w = csv.writer(f, quoting=csv.QUOTE_NOTNULL)
+        w.writerow(CSV_KEYS)
+        for r in [play(item=0), play(item=1), play(page="Home", item=2)]:
+            w.writerow([None if r[k] is None else str(r[k]) for k in CSV_KEYS])
+    assert main(["lookup", "--csv", str(root), "--out", fresh_work_dir(spark, "test-cli-lookup"),
+                 "--buckets", "4"]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed == {"extract": "2", "session_item": "2", "user_session": "2", "song_listeners": "1"}
