@@ -1,17 +1,21 @@
 """Keep the session-item lookup table current as daily CSV files land.
 
 Rows with an artist are keyed by (sessionId, itemInSession); the row latest in
-arrival order (file_name, line_no) wins.  The table keeps the lookup layout:
-folders by a hash of sessionId, rows sorted by key within.
+arrival order (file_name, line_no) wins.  The table is kept merge-on-read (see
+:class:`~encore.streaming.keyed_state.KeyedLog`): each batch appends its rows,
+so a batch costs what it carries, and every ``compact_every`` batches the
+merged table is written as a new base.  Base and changes keep the lookup
+layout, folders by a hash of sessionId, so a lookup reads one folder of each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators import keyed
-from encore.operators.sinks import TableStore, key_bucket
+from encore.operators.sinks import TableStore, bucket_filter, key_bucket
 from encore.streaming import keyed_state
 from encore.streaming.sources import csv_stream, with_line_numbers
 
@@ -29,19 +33,24 @@ def batch_items(batch: DataFrame, buckets: int) -> DataFrame:
     return rows.withColumn("bucket", key_bucket(["sessionId"], buckets))
 
 
+def item_log(store: TableStore) -> keyed_state.KeyedLog:
+    # The bucket follows from sessionId; keying on it too lets bucket filters reach the scans.
+    return keyed_state.KeyedLog(store, TABLE, ["bucket", *KEY], ARRIVAL, partition_by=["bucket"])
+
+
 def start_session_item_stream(spark: SparkSession, csv_root: str, store: TableStore, checkpoint: str,
                               max_files_per_trigger: int | None = None,
                               buckets: int = keyed.DEFAULT_BUCKETS,
-                              available_now: bool = True) -> StreamingQuery:
-    """Create the table empty (first start only), then upsert every batch by key."""
-    keyed_state.seed(store, TABLE, spark.createDataFrame([], EMPTY), ARRIVAL, ["string", "int"])
-
-    written: list[int] = []
+                              available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
+    """Create the table empty (first start only), then append every batch, compacting
+    every ``compact_every`` batches."""
+    log = item_log(store)
+    log.seed(spark.createDataFrame([], EMPTY), ["string", "int"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_state.upsert_batch(store, TABLE, batch_items(batch, buckets), KEY, ARRIVAL, batch_id,
-                                 partition_by=["bucket"], sort_within=["bucket", *KEY],
-                                 written=written)
+        log.append(batch_items(batch, buckets))
+        if (batch_id + 1) % compact_every == 0:
+            log.compact()
 
     writer = (csv_stream(spark, csv_root, max_files_per_trigger).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -51,4 +60,14 @@ def start_session_item_stream(spark: SparkSession, csv_root: str, store: TableSt
 
 
 def read_items(store: TableStore) -> DataFrame:
-    return keyed.read_lookup_table(store, keyed.SESSION_ITEM)
+    """The current session-item table in lookup columns."""
+    return item_log(store).read().select(*keyed.SESSION_ITEM["columns"])
+
+
+def song_at_session_item(store: TableStore, session_id: int, item: int,
+                         buckets: int = keyed.DEFAULT_BUCKETS) -> DataFrame:
+    """Point lookup on the kept table; the hash filter prunes base and changes to one folder."""
+    typed = {"sessionId": (session_id, "bigint")}
+    hit = item_log(store).read().where(bucket_filter(typed, buckets)
+                                       & (F.col("itemInSession") == F.lit(item).cast("int")))
+    return hit.select("artist", "song_title", "song_length")

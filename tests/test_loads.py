@@ -291,3 +291,32 @@ def test_command_line_builds_lookup_tables(spark, tmp_path, capsys):
                  "--buckets", "4"]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert printed == {"extract": "2", "session_item": "2", "user_session": "2", "song_listeners": "1"}
+
+
+def test_session_item_log_compacts_and_prunes(spark, tmp_path):
+    landing = tmp_path / "csv"
+    landing.mkdir()
+    work = fresh_work_dir(spark, "test-stream-compact")
+    store = TableStore(spark, f"{work}/tables")
+
+    def land(name, rows):
+        with open(landing / name, "w", encoding="utf-8", newline="") as f:
+            w = csv.writer(f, quoting=csv.QUOTE_NOTNULL)
+            w.writerow(CSV_KEYS)
+            for r in rows:
+                w.writerow([None if r[k] is None else str(r[k]) for k in CSV_KEYS])
+
+    for day, song in enumerate(["One", "Two", "Three"], start=1):
+        land(f"2018-11-0{day}-events.csv", [play(song=song, item=1), play(song=song, session=200 + day)])
+    q = session_items.start_session_item_stream(spark, str(landing), store, f"{work}/ck", 1, buckets=4,
+                                                compact_every=2)
+    q.awaitTermination()
+    q.stop()
+    assert len(store.versions(session_items.TABLE)) == 2   # the seed and one compaction
+    got = {(r.sessionId, r.itemInSession): r.song_title for r in session_items.read_items(store).collect()}
+    assert got == {(139, 1): "Three", (201, 0): "One", (202, 0): "Two", (203, 0): "Three"}
+    hit = session_items.song_at_session_item(store, 139, 1, buckets=4)
+    assert [r.song_title for r in hit.collect()] == ["Three"]
+    plan = hit._jdf.queryExecution().executedPlan().toString()
+    scans = plan.count("FileScan parquet")
+    assert scans >= 2 and plan.count("PartitionFilters: [isnotnull(bucket") == scans
