@@ -8,6 +8,7 @@ writes collides with an earlier run and nothing needs deleting.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this application.
 
     Read from the session; ``spark.checkpoint.dir`` is applied when the
-    context has no checkpoint folder yet.  There is no fallback to a
-    machine-local folder: on a cluster that would lose data with an executor.
+    context has no checkpoint folder yet.  Only a local-mode session (one
+    machine, so nothing to share) that names none gets a new temporary folder;
+    on a cluster a machine-local folder would lose data with an executor, so an
+    unset setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,9 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "that all executors can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "that all executors can reach")
+        configured = tempfile.mkdtemp(prefix="encore-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
