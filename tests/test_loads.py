@@ -320,3 +320,66 @@ def test_session_item_log_compacts_and_prunes(spark, tmp_path):
     plan = hit._jdf.queryExecution().executedPlan().toString()
     scans = plan.count("FileScan parquet")
     assert scans >= 2 and plan.count("PartitionFilters: [isnotnull(bucket") == scans
+
+
+def test_reload_and_lookup_reruns_change_nothing(spark, inputs, tmp_path):
+    songs, logs = inputs
+    out = fresh_work_dir(spark, "test-refresh-rerun")
+
+    def tables(store, names):
+        return {n: sorted(map(str, store.read(n).collect())) for n in names}
+
+    star = ["songplays", "users", "songs", "artists", "time"]
+    first = tables(refresh.reload_refresh_star(spark, songs, logs, out), star)
+    assert tables(refresh.reload_refresh_star(spark, songs, logs, out), star) == first
+
+    root = tmp_path / "csv"
+    root.mkdir()
+    with open(root / "2018-11-01-events.csv", "w", encoding="utf-8", newline="") as f:
+        w = csv.writer(f, quoting=csv.QUOTE_NOTNULL)
+        w.writerow(CSV_KEYS)
+        for r in [play(item=0), play(item=1, song="B"), play(item=1, song="C", user="11")]:
+            w.writerow([None if r[k] is None else str(r[k]) for k in CSV_KEYS])
+    lout = fresh_work_dir(spark, "test-lookup-rerun")
+    keyed_tables = ["session_item", "user_session", "song_listeners"]
+    once = lookup.build_lookup_tables(spark, str(root), lout, buckets=4)
+    before = (sorted(map(str, lookup.read_extract(once).collect())), tables(once, keyed_tables))
+    again = lookup.build_lookup_tables(spark, str(root), lout, buckets=4)
+    assert (sorted(map(str, lookup.read_extract(again).collect())), tables(again, keyed_tables)) == before
+    assert len(again.versions("session_item")) == 2
+
+
+def test_every_lookup_reads_one_folder(spark, tmp_path):
+    from encore.operators import keyed
+
+    csv_rows = spark.createDataFrame(
+        [("Band", "Ann", "F", str(i % 5), "Lee", "1.0", "free", "X", str(100 + i % 7), f"Song {i % 3}",
+          str(i % 4), "d.csv", i) for i in range(60)],
+        "artist string, firstName string, gender string, itemInSession string, lastName string, "
+        "length string, level string, location string, sessionId string, song string, userId string, "
+        "file_name string, line_no int")
+    store = TableStore(spark, fresh_work_dir(spark, "test-pruning"))
+    keyed.build_lookup_tables(store, keyed.play_history_extract(csv_rows), buckets=8)
+    for df in (keyed.song_at_session_item(store, 101, 1, buckets=8),
+               keyed.session_playlist(store, 1, 101, buckets=8),
+               keyed.song_listeners(store, "Song 1", buckets=8)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(bucket" in plan
+        files = [line for line in plan.splitlines() if "FileScan parquet" in line]
+        assert files and all("PartitionFilters: [isnotnull(bucket" in line for line in files)
+
+
+def test_fact_plans_have_no_single_partition_step(spark, small):
+    from encore.jobs.dimensions import refresh_fact
+    from encore.jobs.common import table
+    from encore.operators import facts
+    from encore.operators import dimensions as dm
+
+    events = table(spark, small, "activity_log")
+    records = table(spark, small, "song_records")
+    for df in (refresh_fact(spark, small), facts.songplays_lake(events, dm.songs_distinct(records)),
+               facts.songplays_oltp(events, dm.songs_first(records), dm.artists_first(records)),
+               dm.users_latest(events), dm.time_first(events)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan
