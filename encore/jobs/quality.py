@@ -30,12 +30,13 @@ STORED_NOT_NULL = {
 }
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, fail_on_nulls: bool = False) -> DataFrame:
     """NULL counts of the declared NOT NULL columns of the stored dimensions, one row per
-    column, zeros included.  Pass the report to :func:`~encore.operators.quality.gate` to
-    fail a run on any NULL."""
-    return quality.check_not_null_tables(
+    column, zeros included.  With ``fail_on_nulls`` the job raises
+    :class:`~encore.operators.quality.QualityError` when any count is above 0."""
+    report = quality.check_not_null_tables(
         {t: (table(spark, data_dir, t), cols) for t, cols in STORED_NOT_NULL.items()})
+    return gate_not_null(report) if fail_on_nulls else report
 
 
 CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(

@@ -58,3 +58,12 @@ CASES = [
 def test_job_matches_sql(spark, data_root, scale, job, sql):
     data_dir = os.path.join(data_root, scale)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_not_null_gate_fails_only_on_nulls(spark, data_root):
+    from encore.operators.quality import QualityError
+
+    with pytest.raises(QualityError, match="first_name"):
+        q.check_not_null(spark, os.path.join(data_root, "odd"), fail_on_nulls=True)
+    clean = q.check_not_null(spark, os.path.join(data_root, "sf0.001"), fail_on_nulls=True)
+    assert clean.where("null_count > 0").count() == 0
