@@ -10,6 +10,8 @@ neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,10 +56,23 @@ def batch_writer(spark: SparkSession, songs: DataFrame, table_path: str):
     return write
 
 
+def stored_songs(spark: SparkSession, songs: DataFrame, path: str) -> DataFrame:
+    """Write the songs once to a new folder under ``path`` and return them as stored, so that
+    micro-batches join a Parquet table instead of recomputing the songs every batch."""
+    target = f"{path}/{uuid.uuid4().hex}"
+    songs.select("title", "song_id", "artist_id").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def start_songplays_stream(spark: SparkSession, log_root: str, songs: DataFrame, table_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it processes what has landed, then stops."""
+    """Start the stream; with ``available_now`` it processes what has landed, then stops.
+
+    ``songs`` is written once per start, beside the checkpoint, and every batch of that
+    run joins the copy; a restart picks up a changed catalogue.
+    """
+    songs = stored_songs(spark, songs, f"{checkpoint.rstrip('/')}_songs")
     stream = log_stream(spark, log_root, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(batch_writer(spark, songs, table_path))
               .option("checkpointLocation", checkpoint))
