@@ -7,13 +7,9 @@ how the input was cut into batches or in which order the batches ran.  Rows
 seeded from an earlier load have no arrival position and lose to any input
 row.
 
-Batch ``b`` writes version ``b + 2`` of the table (version 1 is the seed); a
-batch replayed after a restart finds its version complete and writes nothing.
-Each batch rewrites the whole table: fine for dimension-sized tables; for
-larger ones partition the state by key hash and rewrite only touched parts.
-A running stream removes the versions it wrote itself once two newer ones are
-complete, so a reader of the previous version is never cut off and storage
-does not grow with the number of batches.
+Each batch appends its rows to a change folder; readers merge base and
+changes, and a compaction now and then writes the merged table as a new base
+(see :class:`KeyedLog`).
 """
 
 from __future__ import annotations
@@ -28,39 +24,6 @@ from encore.operators.sinks import TableStore
 SEED_VERSION = 1
 
 
-def seed(store: TableStore, name: str, rows: DataFrame, arrival: list[str], arrival_types: list[str]) -> None:
-    """Create the table from earlier rows (no arrival position) unless it exists."""
-    if store.exists(name):
-        return
-    seeded = rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in zip(arrival, arrival_types)])
-    store.write_version(name, seeded, SEED_VERSION)
-
-
-def upsert_batch(store: TableStore, name: str, rows: DataFrame, key: list[str], arrival: list[str],
-                 batch_id: int, partition_by: list[str] | None = None,
-                 sort_within: list[str] | None = None, written: list[int] | None = None) -> bool:
-    """Merge one batch's rows (with arrival columns) into the table; returns whether written.
-
-    ``written`` collects the versions this run has written; those older than the
-    two newest are removed after each write.
-    """
-    version = batch_id + SEED_VERSION + 1
-    done = store.latest(name)
-    if done is not None and done >= version:
-        return False
-    current = store.read(name)
-    columns = current.columns
-    merged = last_per_key(current.unionByName(rows.select(*columns)), key, arrival,
-                          keep=[c for c in columns if c not in key])
-    wrote = store.write_version(name, merged.select(*columns), version,
-                                partition_by=partition_by, sort_within=sort_within)
-    if wrote and written is not None:
-        written.append(version)
-        while len(written) > 2:
-            fs.remove_own_folder(store.spark, store.version_path(name, written.pop(0)))
-    return wrote
-
-
 class KeyedLog:
     """A keyed table kept by merge-on-read: a stream appends, readers merge.
 

@@ -3,7 +3,8 @@
 A user with plays takes the names, gender and level of its play latest in
 arrival order (file_path, line_no), NULLs included; late lines count by
 arrival, not by ts.  Users without plays keep their stored row.  Logged-out
-plays (userId '') carry no user.
+plays (userId '') carry no user.  The table is kept merge-on-read (see
+:class:`~encore.streaming.keyed_state.KeyedLog`), seeded from the stored users.
 """
 
 from __future__ import annotations
@@ -31,17 +32,22 @@ def batch_users(batch: DataFrame) -> DataFrame:
     return last_per_key(rows, ["user_id"], ARRIVAL, keep=USER_COLUMNS[1:] + ARRIVAL)
 
 
+def user_log(store: TableStore) -> keyed_state.KeyedLog:
+    return keyed_state.KeyedLog(store, TABLE, ["user_id"], ARRIVAL)
+
+
 def start_users_stream(spark: SparkSession, log_root: str, store: TableStore, stored_users: DataFrame,
                        checkpoint: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Seed the table from the stored users (first start only), then upsert every batch."""
-    keyed_state.seed(store, TABLE, stored_users.select(*USER_COLUMNS), ARRIVAL, ["string", "int"])
-
-    written: list[int] = []
+                       available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
+    """Seed the table from the stored users (first start only), then append every batch,
+    compacting every ``compact_every`` batches."""
+    log = user_log(store)
+    log.seed(stored_users.select(*USER_COLUMNS), ["string", "int"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_state.upsert_batch(store, TABLE, batch_users(batch), ["user_id"], ARRIVAL, batch_id,
-                                 written=written)
+        log.append(batch_users(batch))
+        if (batch_id + 1) % compact_every == 0:
+            log.compact()
 
     writer = (log_stream(spark, log_root, max_files_per_trigger).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -51,4 +57,5 @@ def start_users_stream(spark: SparkSession, log_root: str, store: TableStore, st
 
 
 def read_users(store: TableStore) -> DataFrame:
-    return store.read(TABLE).select(*USER_COLUMNS)
+    """The current users table: the latest row per user over base and changes."""
+    return user_log(store).read().select(*USER_COLUMNS)

@@ -253,18 +253,18 @@ def test_replayed_batches_are_not_written_twice(spark, inputs):
     batch_writer(spark, songs_df, table)(batch, 1)
     assert songplays.read_fact(spark, table).select("songplay_id").distinct().count() == 16
 
-    store = TableStore(spark, fresh_work_dir(spark, "test-replay-state"))
-    keyed_state.seed(store, "t", spark.createDataFrame([(1, "a")], "k int, v string"),
-                     ["f", "n"], ["string", "int"])
+    from encore.streaming.keyed_state import KeyedLog
+
+    log = KeyedLog(TableStore(spark, fresh_work_dir(spark, "test-replay-state")), "t", ["k"], ["f", "n"])
+    log.seed(spark.createDataFrame([(1, "a"), (3, "z")], "k int, v string"), ["string", "int"])
     rows = spark.createDataFrame([(1, "b", "x", 0), (2, "c", "x", 1)], "k int, v string, f string, n int")
-    written: list[int] = []
-    assert keyed_state.upsert_batch(store, "t", rows, ["k"], ["f", "n"], 0, written=written)
-    assert not keyed_state.upsert_batch(store, "t", rows, ["k"], ["f", "n"], 0, written=written)
-    for b in (1, 2, 3):
-        keyed_state.upsert_batch(store, "t", rows.withColumn("v", F.lit(f"v{b}")), ["k"], ["f", "n"], b,
-                                 written=written)
-    assert store.versions("t") == ["v000001", "v000004", "v000005"]
-    assert sorted(tuple(r) for r in store.read("t").select("k", "v").collect()) == [(1, "v3"), (2, "v3")]
+    log.append(rows)
+    log.append(rows)   # a replayed batch
+    assert sorted(tuple(r) for r in log.read().select("k", "v").collect()) == [(1, "b"), (2, "c"), (3, "z")]
+    log.compact()
+    log.append(spark.createDataFrame([(2, "d", "y", 0)], "k int, v string, f string, n int"))
+    assert sorted(tuple(r) for r in log.read().select("k", "v").collect()) == [(1, "b"), (2, "d"), (3, "z")]
+    assert log.store.versions("t") == ["v000001", "v000002"]
 
 
 def test_command_line_runs_a_load(spark, inputs, capsys):
