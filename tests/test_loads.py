@@ -237,7 +237,6 @@ def test_replayed_batches_are_not_written_twice(spark, inputs):
 
     from encore.schemas import LOG_SCHEMA
     from encore.sources.files import relative_path
-    from encore.streaming import keyed_state
     from encore.streaming.songplays import batch_writer
 
     songs_root, logs = inputs
