@@ -121,6 +121,10 @@ def test_oltp_merge_rerun_and_day_by_day(spark, inputs):
     assert ids[("2018/11/2018-11-01-events.json", 2)] is None   # length 99.6 is not 99.5
     assert ids[("2018/11/2018-11-02-events.json", 1)] == "SO3"
     assert len({r.songplay_id for r in fact}) == 6
+    assert once.read("key_report").count() == 0 and once.read("reference_report").count() == 0
+    assert {(r.table_name, r.column_name): r.null_count for r in once.read("not_null_report").collect()} == {
+        ("users", "first_name"): 0, ("users", "last_name"): 0, ("users", "gender"): 0,
+        ("songs", "title"): 0, ("artists", "name"): 0}
 
     def state(store):
         return {n: sorted(map(str, store.read(n).drop("songplay_id").collect()))
