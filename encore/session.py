@@ -28,10 +28,17 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app: str = "encore",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings, for command-line runs and tests."""
+    """A session with the recommended settings, for command-line runs and tests.
+
+    In local mode, files on the local disk are written without Hadoop's
+    side-car checksum files, which halves the file-creation work of
+    many-folder tables.
+    """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false"))
+    if master.startswith("local"):
+        builder = builder.config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
