@@ -386,3 +386,18 @@ def test_fact_plans_have_no_single_partition_step(spark, small):
                dm.users_latest(events), dm.time_first(events)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan
+
+
+def test_command_line_runs_a_stream_once(spark, inputs, tmp_path):
+    from encore.__main__ import main
+
+    _, logs = inputs
+    stored = str(tmp_path / "stored_users")
+    spark.createDataFrame([(99, "Keep", "Me", "M", "paid")],
+                          "user_id bigint, first_name string, last_name string, gender string, level string"
+                          ).write.parquet(stored)
+    out = fresh_work_dir(spark, "test-cli-stream")
+    assert main(["stream-users", "--landing", logs, "--stored-users", stored, "--out", out,
+                 "--checkpoint", f"{out}-checkpoint", "--once"]) == 0
+    got = {r.user_id: r.level for r in users.read_users(TableStore(spark, out)).collect()}
+    assert got == {10: "free", 12: "free", 99: "paid"}
