@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from encore.llm import words as w
 from encore.llm.components import components
+from encore.llm.pairs import side_by_side
 from encore.llm.tables import sized, staged
 
 SKETCH_KEYS = 8
 FREQUENT_SHINGLES = 1_000_000
-TEXTS_PER_TASK_GROUP = 512
 
 
 def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
@@ -78,20 +78,10 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def compared(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of a staged table whose texts are similar.
-
-    Texts go to the task that holds their partner ``b``.  A ``b`` with many partners is sent to several tasks.
-    """
+    """The pairs ``(a, b)`` of a staged table whose texts are similar."""
     kind = pairs.schema["a"].dataType.simpleString()
-    parts = (F.floor((F.count("*") - 1) / TEXTS_PER_TASK_GROUP) + 1).cast("int")
-    heads = staged(pairs.groupBy("b").agg(parts.alias("parts")), "heads")
-    tails = pairs.join(sized(heads), "b").select("a", "b", F.pmod(F.hash("a"), "parts").alias("part"))
-    tails = staged(tails, "tails")
-    sent = texts.join(sized(tails), texts["id"] == tails["a"]).select("b", "part", "a", "text")
-    kept = texts.join(sized(heads), texts["id"] == heads["b"]).select(
-        "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast(kind).alias("a"), "text")
-    together = sent.unionByName(kept).repartition("b", "part").sortWithinPartitions("b", "part", F.col("a").asc_nulls_first())
-    return staged(together.mapInArrow(lambda rows: _similar(rows, size, percent), f"a {kind}, b {kind}"), "similar")
+    rows = side_by_side(texts, pairs)
+    return staged(rows.mapInArrow(lambda rows: _similar(rows, size, percent), f"a {kind}, b {kind}"), "similar")
 
 
 def _shingles(batch: pa.RecordBatch, size: int) -> w.Words:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import decontaminate, jaccard_join
+from encore.llm import decontaminate, jaccard_join, passage_dedup, quality_model
 from encore.sources.tables import load_table
 
+# Documents stay if they probably reach this grade: good text that is not toxic.
+GOOD, LEAST_P_GOOD = 2, 0.5
+
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component of near copies: those that share four fifths of their word shingles."""
@@ -19,3 +22,22 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"].cast("string"))))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that documents share with earlier ones, up to a few changed words."""
+    return passage_dedup.repeated_passages(load_table(spark, data_dir, "documents"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, learnt from the labelled ones, and whether its quality is good enough to keep."""
+    documents = load_table(spark, data_dir, "documents")
+    rated = quality_model.graded(documents.select("doc_id", "text"), document_grades(spark, documents, data_dir), GOOD)
+    return rated.select("doc_id", F.col("rating.expected").alias("expected_grade"), F.col("rating.tail").alias("p_good"),
+                        (F.col("rating.tail") >= LEAST_P_GOOD).alias("kept"))
+
+
+def document_grades(spark: SparkSession, documents: DataFrame, data_dir: str) -> quality_model.GradeModel:
+    labels = load_table(spark, data_dir, "labels")
+    grades = labels.select("doc_id", quality_model.grade_of(F.col("quality"), F.col("toxic")).alias("grade"))
+    return quality_model.fit(documents, grades)

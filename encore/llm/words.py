@@ -62,7 +62,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(np.diff(_bytes(batch.column(text))[1]))
+        ends = np.cumsum(np.diff(utf8(batch.column(text))[1]))
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
@@ -71,7 +71,8 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES
             start = stop
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts and the offset of each; a null text has none."""
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -86,7 +87,7 @@ def words(texts: pa.Array, between: np.ndarray = BLANKS) -> Words:
 
     ``between`` marks the byte values that separate words.
     """
-    data, offsets = _bytes(texts)
+    data, offsets = utf8(texts)
     if not data.size:
         return Words(np.zeros(0, U64), np.zeros(len(texts) + 1, np.int64))
     inside = ~between[data]
