@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import decontaminate, jaccard_join, passage_dedup, quality_model
+from encore.llm import decontaminate, jaccard_join, passage_dedup, personal_data, quality_model, quality_rules, source_mix, url_filter
+from encore.llm.tables import staged
+from encore.llm.text_columns import word_count
 from encore.sources.tables import load_table
 
 # Documents stay if they probably reach this grade: good text that is not toxic.
 GOOD, LEAST_P_GOOD = 2, 0.5
+# The longest rule that fits an address decides it.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+SOURCE_WEIGHTS = [5, 2, 1]
+LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +47,37 @@ def document_grades(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     labels = load_table(spark, data_dir, "labels")
     grades = labels.select("doc_id", quality_model.grade_of(F.col("quality"), F.col("toxic")).alias("grade"))
     return quality_model.fit(documents, grades)
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's address, by the longest rule that fits or else by its letters."""
+    pages = url_filter.filtered(load_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return pages.select("page_id", *[f"filter.{c}" for c in ("host", "path", "rule", "verdict", "p_block")])
+
+
+def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, so that each source comes near its target."""
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    rates = source_mix.source_rates(documents, SOURCE_WEIGHTS)
+    rows = source_mix.with_copies(documents, rates).withColumn("size", word_count(F.col("text")))
+    return rows.select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken"))
+
+
+def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures, and whether it passes the fixed limits and the proven cutoffs of its language."""
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    rows = staged(quality_rules.measured(documents).drop("text"), "measures")
+    good = rows.join(load_table(spark, data_dir, "labels").where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    rows = quality_rules.judged(rows, quality_rules.cutoffs(good))
+    failed = (F.col("m.n_words") < LEAST_WORDS) | (100 * F.col("m.n_repeat_words") > MOST_REPEATED_PERCENT * F.col("m.n_words"))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rows.select("doc_id", *[f"m.{c}" for c in names], failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind of what fixed patterns find, and the places of all of it."""
+    rows = personal_data.with_spans(load_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
+    count = lambda kind: F.size(F.filter("pii.fixed", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return rows.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("pii.fixed"), 256).alias("base_sha256"),
+                       listed(personal_data.in_order(F.concat("pii.fixed", "pii.learnt"))).alias("spans"))
