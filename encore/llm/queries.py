@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import decontaminate, jaccard_join, passage_dedup, personal_data, quality_model, quality_rules, source_mix, url_filter
+from encore.llm import decontaminate, jaccard_join, katz_model, passage_dedup, personal_data, quality_model, quality_rules, source_mix, url_filter
 from encore.llm.tables import staged
 from encore.llm.text_columns import word_count
 from encore.sources.tables import load_table
@@ -81,3 +81,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("pii.fixed", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("pii.fixed"), 256).alias("base_sha256"),
                        listed(personal_data.in_order(F.concat("pii.fixed", "pii.learnt"))).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return katz_model.scored(load_table(spark, data_dir, "documents"), held_out)
