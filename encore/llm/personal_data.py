@@ -8,6 +8,8 @@ round with joins and sums.  All calculations are DataFrame columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.llm.tables import sized, staged
@@ -47,15 +49,38 @@ def found_spans(text: Column) -> Column:
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Matches with their places: what lies between them tells where each one starts."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:string,end:int,match:string,gap:string>>").alias("out"))
-    pieces = F.arrays_zip(between.alias("gap"), found.alias("match"))
-    add = lambda s, x: F.struct(
-        (s["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-        F.when(x["match"].isNull(), s["out"]).otherwise(F.concat(s["out"], F.array(F.struct(
-            (s["at"] + F.length(x["gap"])).alias("start"), F.lit(kind).alias("kind"),
-            (s["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"), x["match"].alias("match"), F.right(x["gap"], F.lit(40)).alias("gap"))))).alias("out"))
-    return F.when(F.size(found) == 0, none["out"]).otherwise(F.aggregate(pieces, none, add, lambda s: s["out"]))
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
+
+    def placed(pieces: Column, starts: Column) -> Column:
+        rows = F.transform(pieces, lambda x, i: F.struct(
+            (F.get(starts, i) + F.length(x["gap"])).alias("start"), F.lit(kind).alias("kind"),
+            (F.get(starts, i) + F.length(x["gap"]) + F.length(x["match"])).alias("end"), x["match"].alias("match"),
+            F.right(x["gap"], F.lit(40)).alias("gap")))
+        return F.filter(rows, lambda m: m["match"].isNotNull())
+
+    none = F.array().cast("array<struct<start:int,kind:string,end:int,match:string,gap:string>>")
+    size = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))
+    return F.when(F.size(found) == 0, none).otherwise(
+        _let(pieces, lambda p: _let(_sums_before(F.transform(p, size)), lambda starts: placed(p, starts))))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` calculated once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sums_before(numbers: Column, block: int = 128) -> Column:
+    """For each number, the sum of those before it: that of the blocks before, and of the rest one by one."""
+    add = lambda values: F.aggregate(values, F.lit(0), lambda s, x: s + x)
+
+    def sums(n: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(n) / block).cast("int")), lambda b: add(F.slice(n, b * block + 1, block)))
+        before = lambda blocks: F.transform(blocks, lambda _, b: add(F.slice(blocks, F.lit(1), b)))
+        place = lambda i: (i - i % block).cast("int")
+        return _let(_let(blocks, before), lambda starts: F.transform(n, lambda _, i: F.get(
+            starts, F.floor(i / block).cast("int")) + add(F.slice(n, place(i) + 1, i % block))))
+
+    return _let(numbers, sums)
 
 
 def _only_digits(text: Column) -> Column:
@@ -96,7 +121,7 @@ def with_spans(docs: DataFrame, text_column: str = "text", name: str = "pii", ro
     held = rows.where(text.rlike("[0-9@]")).select("key_", "fixed_", _matches(text, "", TOKEN).alias("found"))
     held = held.dropDuplicates(["key_"]).select("key_", "fixed_", F.explode("found").alias("t"))
     meets = F.filter("fixed_", lambda m: (m["start"] < F.col("t.end")) & (m["end"] > F.col("t.start")))
-    core = F.regexp_replace("t.match", r"^[^\w+@]++|[^\w@]++$", "")
+    core = F.regexp_replace("t.match", r"^[^\w+@]++|(?<![^\w@])[^\w@]++$", "")
     before = F.element_at(F.split(F.rtrim(F.translate("t.gap", "\t\n\x0b\f\r", "     ")), " "), -1)
     refused = F.when(_digits(core).between(14, 19) & ~core.rlike("[^0-9-]"), OTHER)
     edges = staged(held.select(

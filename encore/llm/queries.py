@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import decontaminate, jaccard_join, katz_model, passage_dedup, personal_data, quality_model, quality_rules, source_mix, url_filter
+from encore.llm import decontaminate, jaccard_join, katz_model, license_scan, passage_dedup, personal_data, quality_model, quality_rules, source_mix, url_filter
 from encore.llm.tables import staged
 from encore.llm.text_columns import word_count
 from encore.sources.tables import load_table
@@ -87,3 +87,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a language model of six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return katz_model.scored(load_table(spark, data_dir, "documents"), held_out)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return license_scan.licences(load_table(spark, data_dir, "documents"))
