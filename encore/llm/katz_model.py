@@ -83,11 +83,11 @@ def scored(docs: DataFrame, held_out: Column, text_column: str = "text", id_colu
 def _fitted(rows: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
     """The model, and the table of all its pairs: ``(key, gain)``, what a pair adds to the score of its backoff."""
     tokens, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    words = top["word"].to_numpy(np.int64).view(w.U64)
+    top = _columns(_most_frequent(counts, VOCABULARY))
+    words = top["word"].view(w.U64)
     order = np.argsort(words)
     none = np.zeros(0, np.int64)
-    model = Model(tokens, distinct, words[order], top["n"].to_numpy(np.int64)[order], np.zeros(len(words), np.float32),
+    model = Model(tokens, distinct, words[order], top["n"][order], np.zeros(len(words), np.float32),
                   none, np.zeros(0), np.zeros(0, np.uint8))
     spark = rows.sparkSession
     first = spark.sparkContext.broadcast(model)
@@ -101,21 +101,46 @@ def _fitted(rows: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
             kept[r] = min(1.0, (r + 1) * having[r + 1] / (r * having[r]))
     left = np.ones((2, len(words)))
     sums = pairs.mapInArrow(lambda batches: _used(batches, first.value, kept), "word int, p double, q double")
-    used = sums.groupBy("word").agg(F.sum("p").alias("p"), F.sum("q").alias("q")).toPandas()
-    left[:, used["word"].to_numpy(np.int64)] -= used[["p", "q"]].to_numpy(np.float64).T
+    used = sums.groupBy("word").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
+    used = _columns(used)
+    left[:, used["word"]] -= np.stack((used["p"], used["q"]))
+    first.destroy()
     model = model._replace(backoff=np.log10(left[0] / left[1]).astype(np.float32))
 
     second = spark.sparkContext.broadcast(model)
     gains = staged(pairs.mapInArrow(lambda batches: _gains(batches, second.value, kept), "key long, n long, gain double"), "gains")
-    best = gains.orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).toPandas().sort_values("key")
+    second.destroy()
+    best = _columns(_most_frequent(gains, FREQUENT_PAIRS).select("key", "gain"))
+    order = np.argsort(best["key"])
     slots = gains.select(_slot_hash().alias("slot")).selectExpr("shiftright(slot, 3) AS byte", "shiftleft(1, int(slot % 8)) AS bit")
     seen = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    parts = slots.groupBy("byte").agg(F.bit_or("bit").cast("int").alias("bits")).toArrow()
-    seen[parts.column("byte").to_numpy()] = parts.column("bits").to_numpy().astype(np.uint8)
-    return model._replace(pairs=best["key"].to_numpy(np.int64), gains=best["gain"].to_numpy(np.float64), seen=seen), \
+    parts = _columns(slots.groupBy("byte").agg(F.bit_or("bit").cast("int").alias("bits")))
+    seen[parts["byte"]] = parts["bits"].astype(np.uint8)
+    return model._replace(pairs=best["key"][order], gains=best["gain"][order], seen=seen), \
         gains.select("key", "gain")
 
 
+def _columns(rows: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a table of bounded size."""
+    table = rows.toArrow()
+    return {name: table.column(name).to_numpy() for name in table.column_names}
+
+
+def _most_frequent(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows with the largest ``n``, ``limit`` at most.
+
+    The least ``n`` comes from a histogram in steps of an eighth of a doubling, so nothing is sorted.
+    """
+    step = F.floor(F.log2("n") * 8)
+    held, least = 0, None
+    for row in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > limit:
+            break
+        least = row.step
+    return rows.where(step >= least if least is not None else F.lit(False))
+
+
 def _slot_hash() -> Column:
     """The place of a pair in the filter; :func:`_slots` does the same in numpy."""
     key = F.col("key")
