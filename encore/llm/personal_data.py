@@ -8,12 +8,10 @@ round with joins and sums.  All calculations are DataFrame columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.llm.tables import sized, staged
-from encore.llm.text_columns import ascii_lower
+from encore.llm.text_columns import ascii_lower, let
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
@@ -61,12 +59,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     none = F.array().cast("array<struct<start:int,kind:string,end:int,match:string,gap:string>>")
     size = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))
     return F.when(F.size(found) == 0, none).otherwise(
-        _let(pieces, lambda p: _let(_sums_before(F.transform(p, size)), lambda starts: placed(p, starts))))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` calculated once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+        let(pieces, lambda p: let(_sums_before(F.transform(p, size)), lambda starts: placed(p, starts))))
 
 
 def _sums_before(numbers: Column, block: int = 128) -> Column:
@@ -77,10 +70,10 @@ def _sums_before(numbers: Column, block: int = 128) -> Column:
         blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(n) / block).cast("int")), lambda b: add(F.slice(n, b * block + 1, block)))
         before = lambda blocks: F.transform(blocks, lambda _, b: add(F.slice(blocks, F.lit(1), b)))
         place = lambda i: (i - i % block).cast("int")
-        return _let(_let(blocks, before), lambda starts: F.transform(n, lambda _, i: F.get(
+        return let(let(blocks, before), lambda starts: F.transform(n, lambda _, i: F.get(
             starts, F.floor(i / block).cast("int")) + add(F.slice(n, place(i) + 1, i % block))))
 
-    return _let(numbers, sums)
+    return let(numbers, sums)
 
 
 def _only_digits(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, functions as F
 
@@ -26,3 +27,8 @@ def ascii_lower(text: Column) -> Column:
 def unit_hash(*columns: Column) -> Column:
     """A repeatable number from 0 up to 1, evenly spread over distinct values."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / float(1 << 52)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` calculated once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
