@@ -131,19 +131,18 @@ class TableStore:
         For jobs that replay a step after a failure (a stream re-running a
         batch): the step writes the same version again, and a version already
         complete is not written twice.  Returns whether anything was written.
-        A version folder left incomplete by a failed attempt receives the new
-        files beside the failed attempt's uncommitted ones, which readers ignore.
+        If a failed attempt left that folder behind, or a later one, the next free
+        version is written instead, so no folder ever mixes two attempts.
         """
         done = self.latest(name)
         if done is not None and done >= version:
             return False
-        target = self.version_path(name, version)
-        mode = "append" if fs.exists(self.spark, target) else "errorifexists"
+        target = self.version_path(name, max([version, *[n + 1 for n in self._numbers(name)]]))
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode(mode).format("parquet")
+        writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)

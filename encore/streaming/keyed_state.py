@@ -45,8 +45,7 @@ class KeyedLog:
         self.store, self.name, self.key, self.arrival = store, name, key, arrival
         self.partition_by = partition_by or []
 
-    def _changes_dir(self) -> str:
-        base = self.store.latest(self.name)
+    def _changes_dir(self, base: int) -> str:
         return f"{self.store.root}/{self.name}_changes/base={base:06d}"
 
     def seed(self, rows: DataFrame, arrival_types: list[str]) -> None:
@@ -66,12 +65,14 @@ class KeyedLog:
         writer = latest.select(*columns).write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._changes_dir())
+        writer.parquet(self._changes_dir(self.store.latest(self.name)))
 
     def read(self) -> DataFrame:
         """The current table: latest row per key over the base and its changes."""
-        base = self.store.read(self.name)
-        changes = self._changes_dir()
+        # Looked up once: a compaction in between must not pair one base with another's changes.
+        number = self.store.latest(self.name)
+        base = self.store.spark.read.parquet(self.store.version_path(self.name, number))
+        changes = self._changes_dir(number)
         if not fs.exists(self.store.spark, changes):
             return base
         delta = self.store.spark.read.schema(base.schema).parquet(changes)

@@ -1,11 +1,10 @@
 """Keep the lake song-play fact current as daily log files land.
 
 Each micro-batch's plays are matched to the songs table on title and appended
-to the fact, partitioned by (year, month).  Progress is kept in the stream's
-checkpoint.  After a stop, Spark re-runs an unfinished batch with the same
-files; the batch's ids are a pure function of its batch number and rows, and a
-batch whose ids are already in the table is not written again, so a restart
-neither loses nor repeats rows.
+to the fact, in a folder per batch that is partitioned by (year, month).  Progress
+is kept in the stream's checkpoint.  After a stop, Spark re-runs an unfinished
+batch with the same files.  Only batches written to the end count, each once, so
+a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -30,28 +29,28 @@ FACT_SCHEMA = ("songplay_id bigint, start_time timestamp_ntz, user_id string, le
                "user_agent string, year int, month int")
 
 
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of a batch's attempts that were written to the end."""
+    attempts = [f"{folder}/{name}" for name in fs.child_dirs(spark, folder)]
+    return [path for path in attempts if fs.exists(spark, f"{path}/_SUCCESS")]
+
+
 def batch_writer(spark: SparkSession, songs: DataFrame, table_path: str):
     """The foreachBatch function that appends one batch of fact rows.
 
-    Only the first batch of a run can be one that an earlier run already wrote
-    (Spark re-runs at most the last uncommitted batch after a restart), so only
-    that batch looks for its ids in the table; the look-up reads Parquet
-    statistics of the id column.
+    Every attempt at a batch writes its own folder.  Readers take the complete ones, so what a
+    stopped attempt left behind is ignored, and a batch that is already complete is not written again.
     """
-    first = {"batch": True}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lo, hi = batch_id << BATCH_ID_SHIFT, (batch_id + 1) << BATCH_ID_SHIFT
-        if first.pop("batch", False) and fs.exists(spark, table_path) and (
-                spark.read.schema(FACT_SCHEMA).parquet(table_path)
-                .where((F.col("songplay_id") >= lo) & (F.col("songplay_id") < hi))
-                .limit(1).count() > 0):
+        folder, lo = f"{table_path}/batch={batch_id}", batch_id << BATCH_ID_SHIFT
+        if complete_attempts(spark, folder):
             return
         rows = lake_fact_rows(batch, songs, carry=("file_path", "_block"))
         order = [c for c in LAKE_COLUMNS if c != "songplay_id"]
         numbered = dense_ids(rows, "songplay_id", ["file_path", "_block"], order, base=lo)
-        (numbered.select(*LAKE_COLUMNS).write.mode("append")
-         .partitionBy("year", "month").parquet(table_path))
+        (numbered.select(*LAKE_COLUMNS).write.partitionBy("year", "month")
+         .parquet(f"{folder}/attempt={uuid.uuid4().hex}"))
 
     return write
 
@@ -82,4 +81,9 @@ def start_songplays_stream(spark: SparkSession, log_root: str, songs: DataFrame,
 
 
 def read_fact(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(table_path).select(*LAKE_COLUMNS)
+    """The rows of all complete batches."""
+    batches = [complete_attempts(spark, f"{table_path}/{name}") for name in fs.child_dirs(spark, table_path)]
+    paths = [attempts[0] for attempts in batches if attempts]
+    if not paths:
+        return spark.createDataFrame([], FACT_SCHEMA).select(*LAKE_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).option("basePath", table_path).parquet(*paths).select(*LAKE_COLUMNS)

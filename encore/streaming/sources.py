@@ -16,16 +16,15 @@ from encore.sources.files import CSV_READ_OPTIONS, relative_path
 
 
 def landing_stream(spark: SparkSession, root: str, fmt: str, schema, file_col: str,
-                   pattern: str, max_files_per_trigger: int | None = None, name_only: bool = False,
+                   pattern: str, max_files_per_trigger: int | None = None,
                    options: dict | None = None) -> DataFrame:
-    """Files matching ``pattern`` at any depth under ``root`` as a stream, with the file name
-    or relative path in ``file_col`` and the split start in ``_block``."""
+    """Files matching ``pattern`` at any depth under ``root`` as a stream, with the path
+    relative to ``root`` in ``file_col`` and the split start in ``_block``."""
     reader = (spark.readStream.format(fmt).schema(schema).options(**(options or {}))
               .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    src = F.col("_metadata.file_name") if name_only else relative_path(spark, root)
-    return reader.load(root).select("*", src.alias(file_col),
+    return reader.load(root).select("*", relative_path(spark, root).alias(file_col),
                                     F.col("_metadata.file_block_start").alias("_block"))
 
 
@@ -38,7 +37,7 @@ def log_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None
 def csv_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The CSV activity export as daily files land, every field text, with ``file_name``."""
     return landing_stream(spark, root, "csv", CSV_SCHEMA, "file_name", "*.csv",
-                          max_files_per_trigger, name_only=True, options=CSV_READ_OPTIONS)
+                          max_files_per_trigger, options=CSV_READ_OPTIONS)
 
 
 def with_line_numbers(batch: DataFrame, file_col: str) -> DataFrame:

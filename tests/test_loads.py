@@ -401,3 +401,47 @@ def test_command_line_runs_a_stream_once(spark, inputs, tmp_path):
                  "--checkpoint", f"{out}-checkpoint", "--once"]) == 0
     got = {r.user_id: r.level for r in users.read_users(TableStore(spark, out)).collect()}
     assert got == {10: "free", 12: "free", 99: "paid"}
+
+
+def test_what_a_stopped_batch_left_behind_is_not_read(spark, inputs):
+    from pyspark.sql import functions as F
+
+    from encore.schemas import LOG_SCHEMA
+    from encore.sources.files import relative_path
+
+    songs_root, logs = inputs
+    songs_df = songs_distinct(read_song_tree(spark, songs_root, position=False))
+    batch = (spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").json(logs)
+             .select("*", relative_path(spark, logs).alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("_block")))
+    work = fresh_work_dir(spark, "test-stopped")
+    songplays.batch_writer(spark, songs_df, f"{work}/whole")(batch, 0)
+    whole = songplays.read_fact(spark, f"{work}/whole")
+    # Some rows of the batch, without the mark of a finished write.
+    (whole.limit(4).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy("year", "month").parquet(f"{work}/fact/batch=0/attempt=stopped"))
+    assert songplays.read_fact(spark, f"{work}/fact").count() == 0
+    songplays.batch_writer(spark, songs_df, f"{work}/fact")(batch, 0)
+    assert sorted(songplays.read_fact(spark, f"{work}/fact").collect()) == sorted(whole.collect())
+
+
+def test_a_stopped_compaction_adds_no_rows(spark):
+    from encore.streaming.keyed_state import KeyedLog
+
+    log = KeyedLog(TableStore(spark, fresh_work_dir(spark, "test-stopped-state")), "t", ["k"], ["f", "n"])
+    log.seed(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), ["string", "int"])
+    log.read().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(log.store.version_path("t", 2))
+    log.compact()
+    assert sorted(tuple(r) for r in log.store.read("t").select("k", "v").collect()) == [(1, "a"), (2, "b")]
+    assert log.store.versions("t") == ["v000001", "v000003"]
+
+
+def test_csv_files_of_one_name_in_two_folders(spark, tmp_path):
+    from encore.sources.files import read_csv_dir
+
+    for year, songs in (("2018", ["a", "b"]), ("2019", ["c"])):
+        (tmp_path / year).mkdir()
+        (tmp_path / year / "events.csv").write_text("song\n" + "\n".join(songs) + "\n", encoding="utf-8")
+    rows = read_csv_dir(spark, str(tmp_path), "song string").collect()
+    assert sorted((r.file_name, r.line_no, r.song) for r in rows) == [
+        ("2018/events.csv", 0, "a"), ("2018/events.csv", 1, "b"), ("2019/events.csv", 0, "c")]

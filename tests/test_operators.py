@@ -179,6 +179,10 @@ def test_quality_checks_fail_on_bad_input(spark):
     assert {r.column_name: r.null_count for r in report.collect()} == {"a": 1, "b": 0}
     with pytest.raises(quality.QualityError):
         quality.gate(report, "null_count", "nulls")
+    missing = spark.range(30)
+    with pytest.raises(quality.QualityError, match="30 in all") as raised:
+        quality.gate_empty(missing, "unknown ids")
+    assert raised.value.breaches.count() == 30
 
 
 def test_keyed_tables_latest_wins_and_lookups_prune(spark):
