@@ -112,11 +112,11 @@ def _fitted(rows: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
     second.destroy()
     best = _columns(_most_frequent(gains, FREQUENT_PAIRS).select("key", "gain"))
     order = np.argsort(best["key"])
-    slots = gains.select(_slot_hash().alias("slot")).selectExpr("shiftright(slot, 3) AS byte", "shiftleft(1, int(slot % 8)) AS bit")
-    seen = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    parts = _columns(slots.groupBy("byte").agg(F.bit_or("bit").cast("int").alias("bits")))
-    seen[parts["byte"]] = parts["bits"].astype(np.uint8)
-    return model._replace(pairs=best["key"][order], gains=best["gain"][order], seen=seen), \
+    slots = gains.select(_slot_hash().alias("slot")).selectExpr("shiftright(slot, 6) AS part", "shiftleft(1L, int(slot % 64)) AS bit")
+    seen = np.zeros(1 << (FILTER_BITS - 6), "<i8")
+    parts = _columns(slots.groupBy("part").agg(F.bit_or("bit").alias("bits")))
+    seen[parts["part"]] = parts["bits"]
+    return model._replace(pairs=best["key"][order], gains=best["gain"][order], seen=seen.view(np.uint8)), \
         gains.select("key", "gain")
 
 
