@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.keys import to_whole_number
 from encore.operators.relational import drop_blank, drop_null_keys, last_per_key
-from encore.operators.sinks import TableStore, bucket_filter, write_keyed_table
+from encore.operators.sinks import TableStore, bucket_filter, stored_buckets, write_keyed_table
 from encore.schemas import EXTRACT_COLUMNS
 
 ARRIVAL = ["file_name", "line_no"]
@@ -108,9 +108,10 @@ def read_lookup_table(store: TableStore, layout: dict) -> DataFrame:
           for c in layout["columns"]])
 
 
-def _keyed(store: TableStore, layout: dict, values: dict, buckets: int) -> DataFrame:
+def _keyed(store: TableStore, layout: dict, values: dict) -> DataFrame:
     typed = {c: (v, layout["types"][c]) for c, v in values.items()}
-    return store.read(layout["name"]).where(bucket_filter(typed, buckets))
+    table = store.read(layout["name"])
+    return table.where(bucket_filter(typed, stored_buckets(table, layout["partition"][0])))
 
 
 def sample_lookups(extract: DataFrame) -> dict[str, tuple]:
@@ -143,23 +144,21 @@ def sample_lookups(extract: DataFrame) -> dict[str, tuple]:
     return picks
 
 
-def song_at_session_item(store: TableStore, session_id: int, item: int,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def song_at_session_item(store: TableStore, session_id: int, item: int) -> DataFrame:
     """Artist, title and length of the play at one session and item: zero or one row."""
-    hit = _keyed(store, SESSION_ITEM, {"sessionId": session_id}, buckets)
+    hit = _keyed(store, SESSION_ITEM, {"sessionId": session_id})
     return (hit.where(F.col("itemInSession") == F.lit(item).cast("int"))
             .select("artist", "song_title", "song_length"))
 
 
-def session_playlist(store: TableStore, user_id: int, session_id: int,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def session_playlist(store: TableStore, user_id: int, session_id: int) -> DataFrame:
     """Items one user played in one session, in ascending item order."""
-    hit = _keyed(store, USER_SESSION, {"userId": user_id, "sessionId": session_id}, buckets)
+    hit = _keyed(store, USER_SESSION, {"userId": user_id, "sessionId": session_id})
     return (hit.select("itemInSession", "artist", "song", "firstName", "lastName")
             .orderBy("itemInSession"))
 
 
-def song_listeners(store: TableStore, song: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def song_listeners(store: TableStore, song: str) -> DataFrame:
     """First and last names of the users who played ``song``, once per user id, in user id order."""
-    hit = _keyed(store, SONG_LISTENERS, {"song": song}, buckets)
+    hit = _keyed(store, SONG_LISTENERS, {"song": song})
     return hit.orderBy("userId").select("firstName", "lastName")

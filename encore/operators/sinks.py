@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import fs
+from encore.functions.keys import surrogate_key
 from encore.operators.relational import first_per_key, last_per_key
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -87,7 +88,7 @@ class TableStore:
 
     def write(self, name: str, df_or_sql, mode: str = "overwrite", partition_by: list[str] | None = None,
               sort_within: list[str] | None = None, fmt: str = "parquet", spread: str = "size",
-              **options) -> str:
+              ids: str | None = None, **options) -> str:
         """Write a table and return the folder written.
 
         ``overwrite`` writes a new version; ``append`` adds files to the current
@@ -101,6 +102,10 @@ class TableStore:
           ``spark.sql.shuffle.partitions`` tasks, for small tables with very many
           folders (songs by artist), where creating the files is the cost and
           size-based coalescing would leave one task creating them all.
+
+        ``ids`` names a column of unique row numbers to add.  They are given in the
+        tasks that write, after the last shuffle, so a task that runs again cannot
+        give its ids to other rows.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -118,6 +123,8 @@ class TableStore:
             df = df.hint("rebalance", *partition_by)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
+        if ids:
+            df = surrogate_key(df, ids)
         writer = df.write.mode(writer_mode).format(fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -149,17 +156,20 @@ class TableStore:
         return True
 
     def write_bucketed(self, name: str, df: DataFrame, buckets: int, by: list[str],
-                       sort_by: list[str] | None = None) -> str:
+                       sort_by: list[str] | None = None, ids: str | None = None) -> str:
         """A new version bucketed by ``by`` and sorted by ``sort_by`` within each bucket.
 
         Written through a catalog table so the bucketing is recorded; joins and
-        aggregations on ``by`` over that table then need no shuffle.
+        aggregations on ``by`` over that table then need no shuffle.  ``ids`` is as for
+        :meth:`write`.
         """
         target = self._next_version_path(name)
         table = f"encore_{re.sub(r'[^0-9A-Za-z_]', '_', name)}_{uuid.uuid4().hex[:16]}"
         # Hash-partition on the bucket key first, the same way bucketing hashes,
         # so each task writes one file per bucket instead of one per bucket per task.
         df = df.repartition(buckets, *by)
+        if ids:
+            df = surrogate_key(df, ids)
         writer = df.write.format("parquet").bucketBy(buckets, *by).option("path", target)
         if sort_by:
             writer = writer.sortBy(*sort_by)
@@ -173,9 +183,9 @@ def write_parquet(store: TableStore, name: str, df: DataFrame) -> str:
 
 
 def write_partitioned(store: TableStore, name: str, df: DataFrame, cols: list[str],
-                      spread: str = "size") -> str:
-    """Overwrite a table partitioned by ``cols``; see :meth:`TableStore.write` for ``spread``."""
-    return store.write(name, df, "overwrite", partition_by=cols, spread=spread)
+                      spread: str = "size", ids: str | None = None) -> str:
+    """Overwrite a table partitioned by ``cols``; see :meth:`TableStore.write` for ``spread`` and ``ids``."""
+    return store.write(name, df, "overwrite", partition_by=cols, spread=spread, ids=ids)
 
 
 CSV_WRITE_OPTIONS = {
@@ -240,40 +250,52 @@ def write_keyed_table(store: TableStore, name: str, df: DataFrame, partition_key
     (partition key, clustering key) within.
 
     The input must already hold one row per key.  A lookup that filters on the
-    same hash of its literals reads one folder (see :func:`bucket_filter`).
+    same hash of its literals reads one folder (see :func:`bucket_filter`).  The
+    number of buckets is stored with the table (see :func:`stored_buckets`).
     """
-    laid = df.withColumn("bucket", key_bucket(partition_key, buckets))
+    laid = with_bucket_count(df, partition_key[0], buckets).withColumn("bucket", key_bucket(partition_key, buckets))
     return store.write(name, laid, "overwrite", partition_by=["bucket"],
                        sort_within=["bucket", *partition_key, *clustering_key])
 
 
-def bucket_filter(values: dict[str, tuple[object, str]], buckets: int) -> Column:
+def with_bucket_count(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` with the bucket count in the metadata of its key column, which Parquet files keep."""
+    return df.withMetadata(key, {"buckets": buckets})
+
+
+def stored_buckets(table: DataFrame, key: str) -> int | None:
+    """The bucket count a table was written with, or None if its files do not name one."""
+    return table.schema[key].metadata.get("buckets")
+
+
+def bucket_filter(values: dict[str, tuple[object, str]], buckets: int | None) -> Column:
     """Partition filter for :func:`write_keyed_table`: ``values`` maps key column to
-    (value, exact type); the hash folds to a constant that prunes folders."""
+    (value, exact type); the hash folds to a constant that prunes folders.  Without a
+    bucket count, all folders are searched."""
     lits = [F.lit(v).cast(t) for v, t in values.values()]
-    cond = F.col("bucket") == key_bucket(lits, buckets)
+    cond = F.col("bucket") == key_bucket(lits, buckets) if buckets else F.lit(True)
     for c, (v, t) in values.items():
         cond = cond & (F.col(c) == F.lit(v).cast(t))
     return cond
 
 
 def write_distributed(store: TableStore, name: str, df: DataFrame, dist_key: str | None,
-                      sort_key: str | None, buckets: int | None = None) -> str:
+                      sort_key: str | None, buckets: int | None = None, ids: str | None = None) -> str:
     """Place rows by a distribution key and order them by a sort key.
 
     With a distribution key the table is bucketed on it (co-located joins and
     aggregations), in ``buckets`` buckets, by default as many as the session's
     shuffle partitions so that bucket size follows the cluster's sizing.  With
     only a sort key it is range-partitioned and sorted, so min/max statistics
-    let scans skip files.
+    let scans skip files.  ``ids`` is as for :meth:`TableStore.write`.
     """
     if dist_key:
         buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        return store.write_bucketed(name, df, buckets, [dist_key], [sort_key] if sort_key else None)
+        return store.write_bucketed(name, df, buckets, [dist_key], [sort_key] if sort_key else None, ids)
     if sort_key:
         ranged = df.repartitionByRange(sort_key).sortWithinPartitions(sort_key)
-        return store.write(name, ranged, "overwrite")
-    return store.write(name, df, "overwrite")
+        return store.write(name, ranged, "overwrite", ids=ids)
+    return store.write(name, df, "overwrite", ids=ids)
 
 
 def reset_tables(store: TableStore, specs: dict[str, str]) -> None:

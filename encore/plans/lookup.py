@@ -36,11 +36,11 @@ def build_lookup_tables(spark: SparkSession, csv_root: str, out_root: str,
     store.write("extract_count", written.agg(F.count(F.lit(1)).alias("data_rows")))
     keyed.build_lookup_tables(store, extract, buckets)
     for name, params in (lookups or {}).items():
-        answer = getattr(keyed, name)(store, *params, buckets=buckets)
+        answer = getattr(keyed, name)(store, *params)
         store.write(f"answer_{name}", answer)
     return store
 
 
 def read_extract(store: TableStore) -> DataFrame:
-    """The extract as written, read back from its CSV files."""
-    return store.read("extract", schema=EXTRACT_SCHEMA, fmt="csv", **CSV_READ_OPTIONS)
+    """The extract as written, read back from its CSV files; values may hold line breaks."""
+    return store.read("extract", schema=EXTRACT_SCHEMA, fmt="csv", multiLine="true", **CSV_READ_OPTIONS)

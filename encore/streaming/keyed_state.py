@@ -83,5 +83,9 @@ class KeyedLog:
     def compact(self) -> None:
         """Write the merged table as the next base version; later batches start a new change folder."""
         number = self.store.latest(self.name) + 1
-        self.store.write_version(self.name, self.read(), number, partition_by=self.partition_by,
+        merged = self.read()
+        for field in self.store.read(self.name).schema:
+            if field.metadata:
+                merged = merged.withMetadata(field.name, field.metadata)
+        self.store.write_version(self.name, merged, number, partition_by=self.partition_by,
                                  sort_within=self.partition_by + self.key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators import keyed
-from encore.operators.sinks import TableStore, bucket_filter, key_bucket
+from encore.operators.sinks import TableStore, bucket_filter, key_bucket, stored_buckets, with_bucket_count
 from encore.streaming import keyed_state
 from encore.streaming.sources import csv_stream, with_line_numbers
 
@@ -43,9 +43,10 @@ def start_session_item_stream(spark: SparkSession, csv_root: str, store: TableSt
                               buckets: int = keyed.DEFAULT_BUCKETS,
                               available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
     """Create the table empty (first start only), then append every batch, compacting
-    every ``compact_every`` batches."""
+    every ``compact_every`` batches.  The first start fixes the number of buckets."""
     log = item_log(store)
-    log.seed(spark.createDataFrame([], EMPTY), ["string", "int"])
+    log.seed(with_bucket_count(spark.createDataFrame([], EMPTY), "sessionId", buckets), ["string", "int"])
+    buckets = stored_buckets(store.read(TABLE), "sessionId") or buckets
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_items(batch, buckets))
@@ -64,10 +65,9 @@ def read_items(store: TableStore) -> DataFrame:
     return item_log(store).read().select(*keyed.SESSION_ITEM["columns"])
 
 
-def song_at_session_item(store: TableStore, session_id: int, item: int,
-                         buckets: int = keyed.DEFAULT_BUCKETS) -> DataFrame:
+def song_at_session_item(store: TableStore, session_id: int, item: int) -> DataFrame:
     """Point lookup on the kept table; the hash filter prunes base and changes to one folder."""
     typed = {"sessionId": (session_id, "bigint")}
-    hit = item_log(store).read().where(bucket_filter(typed, buckets)
+    hit = item_log(store).read().where(bucket_filter(typed, stored_buckets(store.read(TABLE), "sessionId"))
                                        & (F.col("itemInSession") == F.lit(item).cast("int")))
     return hit.select("artist", "song_title", "song_length")

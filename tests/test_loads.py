@@ -318,7 +318,7 @@ def test_session_item_log_compacts_and_prunes(spark, tmp_path):
     assert len(store.versions(session_items.TABLE)) == 2   # the seed and one compaction
     got = {(r.sessionId, r.itemInSession): r.song_title for r in session_items.read_items(store).collect()}
     assert got == {(139, 1): "Three", (201, 0): "One", (202, 0): "Two", (203, 0): "Three"}
-    hit = session_items.song_at_session_item(store, 139, 1, buckets=4)
+    hit = session_items.song_at_session_item(store, 139, 1)
     assert [r.song_title for r in hit.collect()] == ["Three"]
     plan = hit._jdf.queryExecution().executedPlan().toString()
     scans = plan.count("FileScan parquet")
@@ -363,9 +363,9 @@ def test_every_lookup_reads_one_folder(spark, tmp_path):
         "file_name string, line_no int")
     store = TableStore(spark, fresh_work_dir(spark, "test-pruning"))
     keyed.build_lookup_tables(store, keyed.play_history_extract(csv_rows), buckets=8)
-    for df in (keyed.song_at_session_item(store, 101, 1, buckets=8),
-               keyed.session_playlist(store, 1, 101, buckets=8),
-               keyed.song_listeners(store, "Song 1", buckets=8)):
+    for df in (keyed.song_at_session_item(store, 101, 1),
+               keyed.session_playlist(store, 1, 101),
+               keyed.song_listeners(store, "Song 1")):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(bucket" in plan
@@ -445,3 +445,40 @@ def test_csv_files_of_one_name_in_two_folders(spark, tmp_path):
     rows = read_csv_dir(spark, str(tmp_path), "song string").collect()
     assert sorted((r.file_name, r.line_no, r.song) for r in rows) == [
         ("2018/events.csv", 0, "a"), ("2018/events.csv", 1, "b"), ("2019/events.csv", 0, "c")]
+
+
+def test_session_item_stream_keeps_its_first_bucket_count(spark, tmp_path):
+    landing = tmp_path / "csv"
+    landing.mkdir()
+    work = fresh_work_dir(spark, "test-stream-buckets")
+    store = TableStore(spark, f"{work}/tables")
+    for day, (song, buckets) in enumerate([("One", 4), ("Two", 8)], start=1):
+        with open(landing / f"2018-11-0{day}-events.csv", "w", encoding="utf-8", newline="") as f:
+            w = csv.writer(f, quoting=csv.QUOTE_NOTNULL)
+            w.writerow(CSV_KEYS)
+            for session in range(100, 120):
+                row = play(song=song, session=session, item=1)
+                w.writerow([None if row[k] is None else str(row[k]) for k in CSV_KEYS])
+        q = session_items.start_session_item_stream(spark, str(landing), store, f"{work}/ck", 1,
+                                                    buckets=buckets, compact_every=2)
+        q.awaitTermination()
+        q.stop()
+    got = [(r.sessionId, r.song_title) for r in session_items.read_items(store).collect()]
+    assert sorted(got) == [(session, "Two") for session in range(100, 120)]
+    assert session_items.song_at_session_item(store, 111, 1).first().song_title == "Two"
+
+
+def test_extract_values_keep_line_breaks(spark):
+    from encore.operators.sinks import write_csv_quoted
+    from encore.schemas import EXTRACT_COLUMNS
+
+    store = TableStore(spark, fresh_work_dir(spark, "test-line-breaks"))
+    rows = [tuple(f'{c} "{i}"\nnext, line' for c in EXTRACT_COLUMNS) for i in range(3)]
+    write_csv_quoted(store, "extract", spark.createDataFrame(rows, lookup.EXTRACT_SCHEMA))
+    assert sorted(tuple(r) for r in lookup.read_extract(store).collect()) == rows
+
+
+def test_first_warehouse_load_may_append(spark, inputs):
+    store = warehouse.load_warehouse_star(spark, *inputs, fresh_work_dir(spark, "test-first-append"), reset=False)
+    ids = [r.songplay_id for r in warehouse.read_songplays(store).collect()]
+    assert len(ids) == len(set(ids)) == 4

@@ -199,15 +199,15 @@ def test_keyed_tables_latest_wins_and_lookups_prune(spark):
        "file_name string, line_no int")
     store = TableStore(spark, fresh_work_dir(spark, "test-keyed"))
     keyed.build_lookup_tables(store, keyed.play_history_extract(csv), buckets=8)
-    one = keyed.song_at_session_item(store, 7, 10, buckets=8).collect()
+    one = keyed.song_at_session_item(store, 7, 10).collect()
     assert [(r.artist, r.song_title) for r in one] == [("Band C", "Late")]
-    playlist = keyed.session_playlist(store, 3, 7, buckets=8).collect()
+    playlist = keyed.session_playlist(store, 3, 7).collect()
     assert [r.itemInSession for r in playlist] == [2, 10]
-    listeners = keyed.song_listeners(store, "Tune", buckets=8).collect()
+    listeners = keyed.song_listeners(store, "Tune").collect()
     assert [tuple(r) for r in listeners] == [("Ann", "Lee"), ("Bo", "Lee"), ("Ann", "Lee")]
-    plan = keyed.song_listeners(store, "Tune", buckets=8)._jdf.queryExecution().executedPlan().toString()
+    plan = keyed.song_listeners(store, "Tune")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan
-    assert keyed.song_at_session_item(store, 7, 2, buckets=8).first().song_length == pytest.approx(
+    assert keyed.song_at_session_item(store, 7, 2).first().song_length == pytest.approx(
         495.30731201171875)
 
 
