@@ -92,7 +92,8 @@ class TableStore:
         """Write a table and return the folder written.
 
         ``overwrite`` writes a new version; ``append`` adds files to the current
-        version (or starts the first).  ``partition_by`` gives a Hive-style
+        version (or starts the first) and raises ``ValueError``, before it writes, if
+        the columns or their types differ from the table's.  ``partition_by`` gives a Hive-style
         folder per value.  How rows reach the writing tasks first:
 
         * ``spread="size"`` (default): rebalanced on the partition columns; AQE
@@ -116,6 +117,8 @@ class TableStore:
             writer_mode = "errorifexists"
         else:
             writer_mode = "append"
+            if fmt == "parquet":
+                df = self._fitting(name, df, partition_by or [])
         if partition_by and spread == "values":
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartition(tasks, *partition_by)
@@ -131,6 +134,19 @@ class TableStore:
         writer.save(target)
         return target
 
+    def _fitting(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
+        """``df`` in the table's column order; raises unless it has the table's columns and types.
+
+        Folder names do not tell a partition column's type, so those are compared by name only.
+        """
+        stored, new = ({f.name: "" if f.name in partition_by else f.dataType.simpleString() for f in d.schema}
+                       for d in (self.read(name), df))
+        if stored != new:
+            differ = sorted({c for c, _ in stored.items() ^ new.items()})
+            raise ValueError(f"rows do not fit table {name}: " + ", ".join(
+                f"{c} is {stored.get(c, 'absent')} there and {new.get(c, 'absent')} here" for c in differ))
+        return df.select(*stored)
+
     def write_version(self, name: str, df: DataFrame, version: int,
                       partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> bool:
         """Write ``df`` as version ``version`` unless that version, or a later one, is complete.

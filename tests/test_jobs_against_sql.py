@@ -8,6 +8,7 @@ import os
 import pytest
 
 from encore.jobs import dimensions as d
+from encore.jobs import facts
 from encore.jobs import lookups as lk
 from encore.jobs import quality as q
 from encore.jobs import staging as st
@@ -34,6 +35,7 @@ CASES = [
     (d.oltp_artists_merge, d.OLTP_ARTISTS_MERGE_SQL),
     (d.preview, d.PREVIEW_SQL),
     (d.find_song, d.FIND_SONG_SQL),
+    (facts.songplays_sorted, facts.SONGPLAYS_SORTED_SQL),
     (q.quality_gate, q.QUALITY_GATE_SQL),
     (q.check_not_null, q.CHECK_NOT_NULL_SQL),
     (q.check_unique, q.CHECK_UNIQUE_SQL),
@@ -68,3 +70,9 @@ def test_not_null_gate_fails_only_on_nulls(spark, data_root):
     clean = spark.createDataFrame([("stored_users", "user_id", 0)],
                                   "table_name string, column_name string, null_count bigint")
     assert q.gate_not_null(clean).count() == 1
+
+
+def test_sorted_plays_follow_user_text_then_session(spark, data_root):
+    rows = facts.songplays_sorted(spark, os.path.join(data_root, "sf0.001")).collect()
+    keys = [(r.user_id or "", r.session_id or 0) for r in rows]
+    assert keys == sorted(keys) and len(set(keys)) > 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from encore.operators.relational import sort_composite, sort_rows
 from encore.operators.sinks import TableStore, reset_tables, write_distributed
 from encore.schemas import REFRESH_EVENTS_SPEC, WAREHOUSE_EVENTS_SPEC
@@ -117,3 +119,13 @@ def test_inferred_read_union_and_parquet_round_trip(spark, tmp_path):
     back = read_parquet_table(spark, out, "song_id string, title string, duration double, artist_id string")
     assert sorted(tuple(r) for r in back.collect()) == [
         ("SO1", "Tune", 200.5, "AR1"), ("SO2", "Tune", 200.5, "AR1")]
+
+
+def test_appends_must_fit_the_table(spark):
+    store = TableStore(spark, fresh_work_dir(spark, "test-append"))
+    store.write("users", spark.range(2).selectExpr("id AS user_id", "'free' AS level"))
+    store.write("users", spark.range(2).selectExpr("'paid' AS level", "id AS user_id"), "append")
+    for wrong in (["id AS user", "'free' AS level"], ["id AS user_id"], ["'1' AS user_id", "'free' AS level"]):
+        with pytest.raises(ValueError, match="do not fit table users"):
+            store.write("users", spark.range(2).selectExpr(*wrong), "append")
+    assert sorted(tuple(r) for r in store.read("users").collect()) == [(0, "free"), (0, "paid"), (1, "free"), (1, "paid")]
