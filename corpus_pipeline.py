@@ -22,10 +22,19 @@ def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id; a repeated row stays once."""
-    groups = jaccard_join.similar_texts(docs)
-    copies = staged(groups.where("component_id != doc_id").select(F.col("doc_id").alias("copy_")), "copies")
-    return docs.join(sized(copies), docs["doc_id"] == F.col("copy_"), "left_anti").dropDuplicates(["doc_id"])
+    """One document of each group of near copies, that with the smallest id; a repeated row stays once.
+
+    Documents are told apart by id and text, so different texts stay, also if they have one id or none.
+    """
+    rows = docs.withColumn("row_", F.xxhash64("doc_id", "text"))
+    groups = staged(jaccard_join.similar_texts(rows, "row_").select("row_", "component_id"), "groups")
+    copies = groups.where("component_id != row_")
+    members = copies.unionByName(copies.select(F.col("component_id").alias("row_"), "component_id").distinct())
+    members = staged(rows.select("row_", "doc_id").distinct().join(members, "row_"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row_")
+    dropped = staged(members.select("row_").join(kept, "row_", "left_anti"), "copies")
+    return rows.join(sized(dropped), "row_", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def unseen_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
