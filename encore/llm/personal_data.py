@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, and identifiers that are learnt from the words around known ones.
 
-Addresses, card and phone numbers that fixed patterns find are the seeds.  The words before them, together with
-the shape of the identifier, become patterns; patterns that mostly surround known identifiers vouch for the other
+Addresses, card and phone numbers that fixed patterns find are the seeds.  The words around them, together with
+the shape or the broad class of the identifier, become patterns; patterns that mostly surround known identifiers vouch for the other
 tokens they surround, which in turn vouch for more patterns.  The graph of patterns and tokens is scored round by
 round with joins and sums.  All calculations are DataFrame columns.
 """
@@ -19,6 +19,8 @@ OTHER = "other"
 # character class and no text, however long, makes the matcher recurse or retry.
 INNER = "\ue000"
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D@0-9]*+[@0-9][^\x20\x09-\x0D]*+"
+# A blank between the short groups of digits of one number, as in (555) 123 4567.
+IN_NUMBER = r"(?<=(?<![0-9])[0-9]{1,4}\)?) (?=\(?[0-9]{2,4}(?![0-9]))"
 FEW_TEXTS = 100_000
 LOCAL, LABEL = "A-Za-z0-9_%+-", "A-Za-z0-9-"
 
@@ -39,7 +41,7 @@ def found_spans(text: Column) -> Column:
         F.split(m["match"], r"\."), lambda p: F.coalesce(p.try_cast("int"), F.lit(0)) <= 255))
     phone = F.filter(_matches(text, "phone", r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: _digits(m["match"]).between(10, 15))
     number, at = text.rlike("[0-9]"), text.contains("@")
-    none = F.array().cast("array<struct<start:int,kind:string,end:int,match:string,gap:string>>")
+    none = F.array().cast("array<struct<start:int,kind:string,end:int,match:string,gap:string,after:string>>")
     every = F.concat(F.when(at, email).otherwise(none), F.when(number, F.concat(ip, card, phone)).otherwise(none))
     return in_order(F.transform(every, lambda m: F.struct(m["start"], m["kind"], m["end"])))
 
@@ -53,10 +55,10 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         rows = F.transform(pieces, lambda x, i: F.struct(
             (F.get(starts, i) + F.length(x["gap"])).alias("start"), F.lit(kind).alias("kind"),
             (F.get(starts, i) + F.length(x["gap"]) + F.length(x["match"])).alias("end"), x["match"].alias("match"),
-            F.right(x["gap"], F.lit(40)).alias("gap")))
+            F.right(x["gap"], F.lit(40)).alias("gap"), F.left(F.get(pieces, i + 1)["gap"], F.lit(40)).alias("after")))
         return F.filter(rows, lambda m: m["match"].isNotNull())
 
-    none = F.array().cast("array<struct<start:int,kind:string,end:int,match:string,gap:string>>")
+    none = F.array().cast("array<struct<start:int,kind:string,end:int,match:string,gap:string,after:string>>")
     size = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))
     return F.when(F.size(found) == 0, none).otherwise(
         let(pieces, lambda p: let(_sums_before(F.transform(p, size)), lambda starts: placed(p, starts))))
@@ -103,24 +105,31 @@ def with_spans(docs: DataFrame, text_column: str = "text", name: str = "pii", ro
                support: int = 3) -> DataFrame:
     """``docs`` with a struct ``name`` of two span arrays: ``fixed`` as in :func:`found_spans`, and ``learnt`` ones.
 
-    Candidates are the tokens with a digit or an ``@``.  A candidate's pattern is the word before it with its
-    shape.  The score of a pattern for a kind is the share of the different tokens it surrounds that are of this
+    Candidates are the tokens with a digit or an ``@``; a number in groups is one token.  A candidate's patterns are
+    the word before it with its shape, and, for a number of 7 to 15 digits or a token with an ``@``, that word with
+    this class, alone and with the word after it.  So other forms of an identifier are learnt from its context.  The score of a pattern for a kind is the share of the different tokens it surrounds that are of this
     kind, with one unknown token added, and patterns of fewer than ``support`` tokens have none.  A token that no
     fixed pattern found scores as its best pattern; a number that failed the card check is known to be something else.  After ``rounds`` rounds, candidates with a pattern of a score
     of ``trust`` or more are learnt, unless they touch a fixed span.  A null text has no spans.
     """
     text = F.col(text_column)
     rows = docs.withColumn("fixed_", found_spans(text)).withColumn("key_", F.xxhash64(text))
-    held = rows.where(text.rlike("[0-9@]")).select("key_", "fixed_", _matches(text, "", TOKEN).alias("found"))
+    held = rows.where(text.rlike("[0-9@]")).select("key_", "fixed_", _matches(
+        F.regexp_replace(F.translate(text, INNER, "?"), IN_NUMBER, INNER), "", TOKEN).alias("found"))
     held = held.dropDuplicates(["key_"]).select("key_", "fixed_", F.explode("found").alias("t"))
     meets = F.filter("fixed_", lambda m: (m["start"] < F.col("t.end")) & (m["end"] > F.col("t.start")))
     core = F.regexp_replace("t.match", r"^[^\w+@]++|(?<![^\w@])[^\w@]++$", "")
-    before = F.element_at(F.split(F.rtrim(F.translate("t.gap", "\t\n\x0b\f\r", "     ")), " "), -1)
-    refused = F.when(_digits(core).between(14, 19) & ~core.rlike("[^0-9-]"), OTHER)
+    spaced = lambda gap: F.trim(F.translate(gap, "\t\n\x0b\f\r", "     "))
+    word = lambda gap, at: ascii_lower(F.regexp_replace(F.element_at(F.split(spaced(gap), " "), at), r"\W+", ""))
+    before, after = word("t.gap", -1), F.coalesce(word("t.after", 1), F.lit(""))
+    broad = F.when(before != "", _class(core))
+    refused = F.when(_digits(core).between(14, 19) & ~core.rlike(f"[^0-9{INNER}-]"), OTHER)
     edges = staged(held.select(
         "key_", "t.start", "t.end", F.xxhash64(core).alias("token"),
         F.coalesce(F.get(meets, F.lit(0))["kind"], refused).alias("seed"),
-        F.xxhash64(ascii_lower(F.regexp_replace(before, r"\W+", "")), _shape(core)).alias("pattern")), "candidates")
+        F.explode(F.array_compact(F.array(
+            F.xxhash64(before, _shape(core)), F.when(broad.isNotNull(), F.xxhash64(before, broad, F.lit(1))),
+            F.when(broad.isNotNull() & (after != ""), F.xxhash64(before, broad, after, F.lit(2)))))).alias("pattern")), "candidates")
 
     graph = staged(edges.groupBy("pattern", "token").agg(F.max("seed").alias("seed")), "graph")
     sizes = staged(graph.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= support), "patterns")
@@ -132,8 +141,9 @@ def with_spans(docs: DataFrame, text_column: str = "text", name: str = "pii", ro
             "pattern", "kind", (F.col("score") / (F.col("n") + 1)).alias("score")), "scores")
         told = graph.where("seed is null").join(patterns, "pattern").groupBy("token", "kind").agg(F.max("score").alias("score"))
         scores = told.unionByName(seeds).groupBy("token", "kind").agg(F.max("score").alias("score"))
-    trusted = patterns.where(F.col("score") >= trust).groupBy("pattern").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
-    learnt = edges.where("seed is null").join(trusted, "pattern").groupBy("key_").agg(
+    trusted = patterns.where(F.col("score") >= trust).groupBy("pattern").agg(F.max(F.struct("score", "kind")).alias("best"))
+    learnt = edges.where("seed is null").join(trusted, "pattern").groupBy("key_", "start", "end").agg(F.max("best").alias("best"))
+    learnt = learnt.select("key_", "start", "best.kind", "end").groupBy("key_").agg(
         F.collect_set(F.struct("start", "kind", "end")).alias("learnt_"))
     rows = rows.join(sized(staged(learnt, "learnt"), FEW_TEXTS), "key_", "left")
     none = F.array().cast("array<struct<start:int,kind:string,end:int>>")
@@ -158,3 +168,9 @@ def _shape(token: Column) -> Column:
     """Letters as one ``a`` a run, short numbers as one ``9``, and longer numbers as their number of digits."""
     short = F.regexp_replace(F.regexp_replace(token, r"[^\W\d_]+", "a"), "(?<![0-9])[0-9]{1,3}(?![0-9])", "9")
     return F.translate(short, "012345678", "999999999")
+
+
+def _class(token: Column) -> Column:
+    """What kind of identifier a token may be, in whatever form: one with an ``@``, or a number of 7 to 15 digits."""
+    number = _digits(token).between(7, 15) & ~token.rlike(f"[^0-9+()./{INNER}-]") & ~token.rlike(r"^[0-9]+(\.[0-9]+){3}$")
+    return F.when(token.contains("@"), "@").when(number, "number")

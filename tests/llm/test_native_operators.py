@@ -105,3 +105,15 @@ def test_personal_data(spark):
     assert masked[3] == "write to [email] now" and masked[12] == "é card [card], ip 10.0.0.256 or [ip]." and masked[15] is None
     assert not any(re.search("ann", t or "") for t in masked.values())
     assert personal_data.redacted(df.limit(0)).collect() == []
+
+
+def test_new_forms_are_learnt_in_known_contexts(spark):
+    # Numbers and addresses are made up for the test.
+    known = [f"please call +1 (555) 010-{1000 + i} today" if i % 2 else f"please call +1555010{2000 + i} today" for i in range(20)]
+    known += [f"write to ann{i}@mail{i}.example.com now" for i in range(20)]
+    new = {"please call 555-123-4567 today": "please call [phone] today", "you may call (555) 123 4567 or wait": "you may call [phone] or wait",
+           "write to bob@internal now": "write to [email] now"}
+    clean = [f"order {7000000 + i} has 12 parts" for i in range(20)] + ["call 3 people", "in 2019 about 1234567 came", "write to 12 people"]
+    df = spark.createDataFrame(list(enumerate([*known, *new, *clean])), "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in personal_data.redacted(df).collect()}
+    assert [masked[i] for i in range(len(known), len(masked))] == [*new.values(), *clean]
