@@ -1,11 +1,11 @@
-"""A word-pair language model with Katz backoff, counted from a corpus and applied to every text of it.
+"""A language model of word triples with Katz backoff, counted from a corpus and applied to every text of it.
 
-A pair of words seen at least twice has its Good-Turing discounted count; the probability this sets free goes to
-all other words after the first one, in proportion to their own frequency, so that the probabilities after each
-word add up to one.
+A triple or pair of words has its Good-Turing discounted count; the probability this sets free goes to all other
+words after the same context, in proportion to their probability after the shorter context, down to their own
+frequency, so that the probabilities after each context add up to one.
 
-Word counts and pair counts are tables.  The most frequent words, a bounded number, are also sent to the tasks.
-Pairs are modelled between those words; rarer words are scored by their own exact frequency.
+A text's score is then a sum over its words, pairs and triples, each with one fixed part.  Counts and parts of all
+of them are tables.  The most frequent ones, a bounded number, are also sent to the tasks, as a cache.
 """
 
 from __future__ import annotations
@@ -18,32 +18,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.llm import words as w
-from encore.llm.tables import staged
+from encore.llm.key_filter import key_filter, may_hold
+from encore.llm.tables import sized, staged
 
-VOCABULARY = 1 << 20
-FREQUENT_PAIRS = 1 << 20
-# Bits of the filter that spares unseen pairs the shuffle.  A fuller filter lets more of them through, no more.
-FILTER_BITS = 27
+CACHED = 1 << 20
 DISCOUNTED = 5
+# Bytes of text whose words, pairs and triples a task holds at once.
+CHUNK = w.CHUNK_BYTES // 4
 END = w.U64(0x0E2D0F7E875A11D3)
+# By how many bits the context is turned in the key of a pair and of a triple.
+TURNS = {2: 21, 3: 13}
 
 
-class Model(NamedTuple):
-    """What each task holds of the model, and the tables with the rest."""
+class Cache(NamedTuple):
+    """The parts of the most frequent words, pairs and triples by key, and a filter of all keys."""
 
-    tokens: int
-    distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    gains: np.ndarray
+    keys: np.ndarray
+    base: np.ndarray
+    part: np.ndarray
     seen: np.ndarray
 
-    def unigram(self, counts):
-        """The frequency of a word with one occurrence added to each word and one word for all unknown ones."""
-        return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
-
 
 def scored(docs: DataFrame, held_out: Column, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
     """The log10 probability of every text under a model of the rows where ``held_out`` is false.
@@ -55,75 +49,78 @@ def scored(docs: DataFrame, held_out: Column, text_column: str = "text", id_colu
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"),
                        F.col(text_column).alias("text"))
-    counts = staged(rows.where("not held").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n")), "words")
-    model, pairs = _fitted(rows.where("not held"), counts)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    parts, tokens, unknown = fitted(rows.where("not held"))
+    top = _most_frequent(parts, CACHED).select("key", "base", "part").toArrow()
+    keys, base, part = (top.column(c).to_numpy() for c in ("key", "base", "part"))
+    order = np.argsort(keys)
+    sent = docs.sparkSession.sparkContext.broadcast(Cache(keys[order], base[order], part[order], key_filter(parts, "key")))
     kind = rows.schema["id"].dataType.simpleString()
     events = staged(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         lambda batches: _events(batches, sent.value),
-        f"id {kind}, held boolean, row long, what int, key long, n long, known long, base double, score double"), "events")
-
-    unigram = F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(model.tokens + model.distinct + 1)))
-    rare = events.where("what = 1").join(counts.select(F.col("word").alias("key"), F.col("n").alias("c")), "key", "left").select(
-        "row", F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("known"), (F.col("n") * unigram).alias("base"),
-        (F.col("n") * unigram).alias("score"))
-    more = events.where("what = 2").join(pairs, "key").select(
-        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("n") * F.col("gain")).alias("score"))
-    texts = events.where("what = 0")
-    total = texts.select("row", "known", "base", "score", "id", "held", "n").unionByName(
-        rare.unionByName(more), allowMissingColumns=True)
-    out = total.groupBy("row").agg(F.max(F.when(F.col("n").isNotNull(), F.struct("id", "held", "n"))).alias("t"),
-                                   *[F.sum(c).alias(c) for c in ("known", "base", "score")])
-    return out.select(F.col("t.id").alias(id_column), F.col("t.held").alias("held_out"), F.col("t.n").alias("n_tokens"),
-                      F.col("known").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-                      F.col("base").alias("base_score"), "score")
-
-
-def _fitted(rows: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model, and the table of all its pairs: ``(key, gain)``, what a pair adds to the score of its backoff."""
-    tokens, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = _columns(_most_frequent(counts, VOCABULARY))
-    words = top["word"].view(w.U64)
-    order = np.argsort(words)
-    none = np.zeros(0, np.int64)
-    model = Model(tokens, distinct, words[order], top["n"][order], np.zeros(len(words), np.float32),
-                  none, np.zeros(0), np.zeros(0, np.uint8))
-    spark = rows.sparkSession
-    first = spark.sparkContext.broadcast(model)
-    pairs = rows.mapInArrow(lambda batches: _pair_counts(batches, first.value), "key long, n long")
-    pairs = staged(pairs.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "pairs")
-
-    having = {r.n: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    kept = np.ones(DISCOUNTED + 1)
-    for r in range(2, DISCOUNTED + 1):
-        if having.get(r) and having.get(r + 1):
-            kept[r] = min(1.0, (r + 1) * having[r + 1] / (r * having[r]))
-    left = np.ones((2, len(words)))
-    sums = pairs.mapInArrow(lambda batches: _used(batches, first.value, kept), "word int, p double, q double")
-    used = sums.groupBy("word").agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
-    used = _columns(used)
-    left[:, used["word"]] -= np.stack((used["p"], used["q"]))
-    first.destroy()
-    model = model._replace(backoff=np.log10(left[0] / left[1]).astype(np.float32))
-
-    second = spark.sparkContext.broadcast(model)
-    gains = staged(pairs.mapInArrow(lambda batches: _gains(batches, second.value, kept), "key long, n long, gain double"), "gains")
-    second.destroy()
-    best = _columns(_most_frequent(gains, FREQUENT_PAIRS).select("key", "gain"))
-    order = np.argsort(best["key"])
-    slots = gains.select(_slot_hash().alias("slot")).selectExpr("shiftright(slot, 6) AS part", "shiftleft(1L, int(slot % 64)) AS bit")
-    seen = np.zeros(1 << (FILTER_BITS - 6), "<i8")
-    parts = _columns(slots.groupBy("part").agg(F.bit_or("bit").alias("bits")))
-    seen[parts["part"]] = parts["bits"]
-    return model._replace(pairs=best["key"][order], gains=best["gain"][order], seen=seen.view(np.uint8)), \
-        gains.select("key", "gain")
-
-
-def _columns(rows: DataFrame) -> dict[str, np.ndarray]:
-    """The columns of a table of bounded size."""
-    table = rows.toArrow()
-    return {name: table.column(name).to_numpy() for name in table.column_names}
+        f"id {kind}, held boolean, row long, size int, key long, n int, known long, base double, score double"), "events")
+
+    rare = events.where("size > 0").select("row", "size", "key").join(parts.select("key", "base", "part"), "key").select(
+        "row", (F.col("size") == 1).cast("long").alias("known"), "base", F.col("part").alias("score"))
+    texts = events.where("size = 0").select("row", "known", "base", "score", "id", "held", "n")
+    out = texts.unionByName(rare, allowMissingColumns=True).groupBy("row").agg(
+        F.max(F.when(F.col("n").isNotNull(), F.struct("id", "held", "n"))).alias("t"), *[F.sum(c).alias(c) for c in ("known", "base", "score")])
+    n = F.col("t.n").cast("long")
+    return out.select(F.col("t.id").alias(id_column), F.col("t.held").alias("held_out"), n.alias("n_tokens"),
+                      F.col("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+                      (F.col("base") + n * unknown).alias("base_score"), (F.col("score") + n * unknown).alias("score"))
+
+
+def fitted(rows: DataFrame) -> tuple[DataFrame, int, float]:
+    """The model of all texts: its parts, the number of tokens, and the log10 frequency of an unknown word.
+
+    The parts are ``(key, n, base, backoff, part)``.  ``base`` is what a word's frequency adds to that of an unknown
+    one, ``backoff`` belongs to the words that follow, and ``part`` is all that a word, pair or triple adds to a score.
+    """
+    counts = rows.mapInArrow(_counts, "size int, context long, shorter long, n long")
+    counts = staged(counts.groupBy("size", "context", "shorter").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("size = 1")
+    tokens, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
+    having = {(r["size"], r.n): r["count"] for r in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("size", "n").count().collect()}
+    total = float(tokens + distinct + 1)
+    level = staged(words.select(F.col("shorter").alias("key"), "n", ((F.col("n") + 1) / total).alias("p"),
+                                F.log10(F.col("n") + 1).alias("base"), F.log10(F.col("n") + 1).alias("gain")), "words")
+    parts = []
+    for size in (2, 3):
+        kept = [min(1.0, (r + 1) * having.get((size, r + 1), 0) / (r * having[size, r])) if having.get((size, r)) else 1.0
+                for r in range(1, DISCOUNTED + 1)]
+        # Without any larger count to go by, nothing is taken off.
+        share = F.element_at(F.array(*[F.lit(k or 1.0) for k in kept], F.lit(1.0)), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+        side = sized(level.select("key", F.col("n").alias("times"), F.col("p").alias("shorter_p")))
+        grams = counts.where(F.col("size") == size).drop("size")
+        grams = grams.join(side.select(F.col("key").alias("context"), "times"), "context").join(
+            side.select(F.col("key").alias("shorter"), "shorter_p"), "shorter")
+        # One more occurrence of the context is left to other words.
+        grams = staged(grams.select(_key(size).alias("key"), "context", "n", (share * F.col("n") / (F.col("times") + 1)).alias("p"),
+                                    "shorter_p"), "grams")
+        left = grams.groupBy("context").agg(F.log10((1 - F.sum("p")) / (1 - F.sum("shorter_p"))).alias("backoff"))
+        left = sized(staged(left, "backoff"))
+        parts.append(_parts(level, left))
+        level = grams.join(left, "context").select(
+            "key", "n", "p", F.lit(0.0).alias("base"), (F.log10("p") - F.log10("shorter_p") - F.col("backoff")).alias("gain"))
+        level = staged(level, "level")
+    parts.append(_parts(level, left.limit(0)))
+    return staged(parts[0].unionByName(parts[1]).unionByName(parts[2]), "parts"), tokens, -float(np.log10(total))
+
+
+def _parts(level: DataFrame, left: DataFrame) -> DataFrame:
+    backoff = F.coalesce("backoff", F.lit(0.0))
+    return level.join(left.withColumnRenamed("context", "key"), "key", "left").select(
+        "key", "n", "base", backoff.alias("backoff"), (F.col("gain") + backoff).alias("part"))
+
+
+def _key(size: int) -> Column:
+    """The key of a pair or triple; :func:`_joined` does the same in numpy."""
+    turned = F.shiftleft("context", TURNS[size]).bitwiseOR(F.shiftrightunsigned("context", 64 - TURNS[size]))
+    return turned.bitwiseXOR(F.col("shorter"))
+
+
+def _joined(context: np.ndarray, shorter: np.ndarray, size: int) -> np.ndarray:
+    return (context << w.U64(TURNS[size]) | context >> w.U64(64 - TURNS[size])) ^ shorter
 
 
 def _most_frequent(rows: DataFrame, limit: int) -> DataFrame:
@@ -141,16 +138,6 @@ def _most_frequent(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(step >= least if least is not None else F.lit(False))
 
 
-def _slot_hash() -> Column:
-    """The place of a pair in the filter; :func:`_slots` does the same in numpy."""
-    key = F.col("key")
-    return F.pmod(key.bitwiseXOR(F.shiftright(key, 13)).bitwiseXOR(F.shiftright(key, 25)), F.lit(1 << FILTER_BITS))
-
-
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys ^ (keys >> 13) ^ (keys >> 25)) % (1 << FILTER_BITS)
-
-
 def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All tokens in order, each text with its end, and the first token of each text."""
     found = w.words(texts)
@@ -163,89 +150,55 @@ def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in w.chunks(batches, "text", 2 * w.CHUNK_BYTES):
-        found, counts = np.unique(_with_ends(batch.column("text"))[0], return_counts=True)
-        yield pa.record_batch({"word": w.signed(found), "n": counts})
-
-
-def _places(tokens: np.ndarray, model: Model) -> np.ndarray:
-    """The place of each token in the vocabulary, or -1."""
-    if not len(model.words):
-        return np.full(len(tokens), -1)
-    place = np.minimum(np.searchsorted(model.words, tokens), len(model.words) - 1)
-    return np.where(model.words[place] == tokens, place, -1)
-
+def _grams(tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Words, pairs and triples as ``(size, last token's place, context, shorter)``; a word's context is 0.
 
-def _pair_keys(places: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:
-    """For each token, its pair with the one before it, or -1 if one of the two is not in the vocabulary."""
-    before = np.empty_like(places)
-    before[1:] = places[:-1]
-    before[first[:-1]] = _places(np.array([END]), model)[0]
-    return np.where((places >= 0) & (before >= 0), before << 32 | places, -1)
-
-
-def _pair_counts(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for batch in w.chunks(batches, "text", 2 * w.CHUNK_BYTES):
-        tokens, first = _with_ends(batch.column("text"))
-        keys = _pair_keys(_places(tokens, model), first, model)
-        found, counts = np.unique(keys[keys >= 0], return_counts=True)
-        yield pa.record_batch({"key": found, "n": counts})
-
-
-def _probability(keys: np.ndarray, n: np.ndarray, model: Model, kept: np.ndarray) -> np.ndarray:
-    """The discounted share of each pair after its first word.  One more occurrence of that word is left to others."""
-    share = np.where(n <= DISCOUNTED, kept[np.minimum(n, DISCOUNTED)], 1.0)
-    return share * n / (model.counts[keys >> 32] + 1)
-
-
-def _used(batches: Iterator[pa.RecordBatch], model: Model, kept: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """What the pairs after each word take of its probability, and of that of their second words alone."""
-    for batch in batches:
-        keys, n = (batch.column(c).to_numpy() for c in ("key", "n"))
-        found, at = np.unique(keys >> 32, return_inverse=True)
-        p = np.bincount(at, _probability(keys, n, model, kept), len(found))
-        q = np.bincount(at, 10 ** model.unigram(model.counts[keys & 0xFFFFFFFF]), len(found))
-        yield pa.record_batch({"word": found.astype(np.int32), "p": p, "q": q})
-
-
-def _gains(batches: Iterator[pa.RecordBatch], model: Model, kept: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, n = (batch.column(c).to_numpy() for c in ("key", "n"))
-        backed = model.backoff[keys >> 32] + model.unigram(model.counts[keys & 0xFFFFFFFF])
-        yield pa.record_batch({"key": keys, "n": n, "gain": np.log10(_probability(keys, n, model, kept)) - backed})
-
-
-def _events(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Per text its sums over what the task knows (0), its rare words (1) and its less frequent pairs (2)."""
-    for batch in w.chunks(batches, "text"):
+    ``shorter`` is the key of the same without its first word.  Before a text's first word stands an end.
+    """
+    places = np.arange(len(tokens))
+    yield 1, places, np.zeros(len(tokens), w.U64), tokens
+    before = np.concatenate((tokens[:1], tokens[:-1]))
+    before[first[:-1]] = END
+    yield 2, places, before, tokens
+    pairs = _joined(before, tokens, 2)
+    later = np.ones(len(tokens), bool)
+    later[first[:-1]] = False
+    later = np.flatnonzero(later)
+    yield 3, later, pairs[later - 1], pairs[later]
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in w.chunks(batches, "text", CHUNK):
+        for size, _, context, shorter in _grams(*_with_ends(batch.column("text"))):
+            keys = shorter if size == 1 else _joined(context, shorter, size)
+            _, at, counts = np.unique(keys, return_index=True, return_counts=True)
+            yield pa.record_batch({"size": np.full(len(at), size, np.int32), "context": w.signed(context[at]),
+                                   "shorter": w.signed(shorter[at]), "n": counts})
+
+
+def _events(batches: Iterator[pa.RecordBatch], cache: Cache) -> Iterator[pa.RecordBatch]:
+    """Per text its sums over what the task knows (size 0), and its other words, pairs and triples."""
+    for batch in w.chunks(batches, "text", CHUNK):
         tokens, first = _with_ends(batch.column("text"))
-        counts = np.diff(first)
-        text = np.repeat(np.arange(batch.num_rows), counts)
-        places = _places(tokens, model)
-        keys = _pair_keys(places, first, model)
-        known = places >= 0
-        base = np.where(known, model.unigram(model.counts[places]), 0.0) if len(model.counts) else np.zeros(len(tokens))
-        before = np.concatenate(([-1], places[:-1]))
-        before[first[:-1]] = _places(np.array([END]), model)[0]
-        score = base + np.where(before >= 0, model.backoff[before], 0.0) if len(model.counts) else base.copy()
-        less = keys >= 0
-        if len(model.pairs):
-            place = np.minimum(np.searchsorted(model.pairs, keys), len(model.pairs) - 1)
-            frequent = model.pairs[place] == keys
-            score += np.where(frequent, model.gains[place], 0.0)
-            less &= ~frequent
-        slots = _slots(keys[less])
-        less[less] = model.seen[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0 if len(model.seen) else False
-        sums = [np.add.reduceat(x, first[:-1]) for x in (known.astype(np.int64), base, score)]
-        zero = lambda n: (np.zeros(n, np.int64), np.zeros(n), np.zeros(n))
-        yield _rows(batch, np.arange(batch.num_rows), 0, np.zeros(batch.num_rows, np.int64), counts, *sums)
-        for what, chosen, key in ((1, ~known, w.signed(tokens)), (2, less, keys)):
-            at, key = text[chosen], key[chosen]
-            yield _rows(batch, at, what, key, np.ones(len(at), np.int64), *zero(len(at)))
-
-
-def _rows(batch: pa.RecordBatch, at: np.ndarray, what: int, key, n, known, base, score) -> pa.RecordBatch:
+        text = np.repeat(np.arange(batch.num_rows), np.diff(first))
+        known, base, score = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.zeros(len(tokens))
+        for size, places, context, shorter in _grams(tokens, first):
+            keys = w.signed(shorter if size == 1 else _joined(context, shorter, size))
+            other = may_hold(cache.seen, keys)
+            if len(cache.keys):
+                at = np.minimum(np.searchsorted(cache.keys, keys), len(cache.keys) - 1)
+                held = cache.keys[at] == keys
+                known[places[held]] += size == 1
+                base[places[held]] += cache.base[at[held]]
+                score[places[held]] += cache.part[at[held]]
+                other &= ~held
+            n = int(other.sum())
+            yield _rows(batch, text[places[other]], size, keys[other], np.ones(n, np.int32), np.zeros(n, np.int64), np.zeros(n), np.zeros(n))
+        sums = [np.add.reduceat(x, first[:-1]) for x in (known, base, score)]
+        yield _rows(batch, np.arange(batch.num_rows), 0, np.zeros(batch.num_rows, np.int64), np.diff(first).astype(np.int32), *sums)
+
+
+def _rows(batch: pa.RecordBatch, at: np.ndarray, size: int, key, n, known, base, score) -> pa.RecordBatch:
     own = batch.select(["id", "held", "row"]).take(pa.array(at))
     return pa.record_batch({"id": own.column(0), "held": own.column(1), "row": own.column(2),
-                            "what": np.full(len(at), what, np.int32), "key": key, "n": n, "known": known, "base": base, "score": score})
+                            "size": np.full(len(at), size, np.int32), "key": key, "n": n, "known": known, "base": base, "score": score})
