@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import decontaminate, jaccard_join, katz_model, license_scan, passage_dedup, personal_data, quality_model, quality_rules, source_mix, url_filter
+from encore.llm import decontaminate, jaccard_join, katz_model, license_scan, passage_dedup, personal_data, quality_model, quality_rules, ranked_search, source_mix, url_filter
 from encore.llm.tables import staged
 from encore.llm.text_columns import word_count
 from encore.sources.tables import load_table
@@ -92,3 +92,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return license_scan.licences(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    index = ranked_search.indexed(load_table(spark, data_dir, "documents"))
+    return ranked_search.ranked(index, load_table(spark, data_dir, "benchmark"), 10)
