@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import decontaminate, jaccard_join, katz_model, license_scan, passage_dedup, personal_data, quality_model, quality_rules, ranked_search, source_mix, url_filter
+from encore.llm import decontaminate, jaccard_join, katz_model, license_scan, main_text, passage_dedup, personal_data, quality_model, quality_rules, ranked_search, source_mix, url_filter
 from encore.llm.tables import staged
 from encore.llm.text_columns import word_count
 from encore.sources.tables import load_table
@@ -98,3 +98,9 @@ def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that rank highest for the words of each benchmark item."""
     index = ranked_search.indexed(load_table(spark, data_dir, "documents"))
     return ranked_search.ranked(index, load_table(spark, data_dir, "benchmark"), 10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages, name="text").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
