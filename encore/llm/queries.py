@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.llm import decontaminate, jaccard_join, katz_model, license_scan, main_text, passage_dedup, personal_data, quality_model, quality_rules, ranked_search, source_mix, url_filter
+from encore.llm import decontaminate, jaccard_join, katz_model, license_scan, main_text, passage_dedup, personal_data, quality_model, quality_rules, ranked_search, source_mix, url_filter, whitening
 from encore.llm.tables import staged
 from encore.llm.text_columns import word_count
 from encore.sources.tables import load_table
@@ -104,3 +104,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return main_text.with_main_text(pages, name="text").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the four strongest directions of all, with how well these describe the table.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    rows = whitening.whitened(load_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=4)
+    each = rows.select("vec_id", "white", F.posexplode("white.values").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "white.n", F.expr("try_cast(white.deviation AS long)").alias("deviation"),
+                       "whitened", F.get("white.explained", "at").alias("explained"), "white.identity_error")
