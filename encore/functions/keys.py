@@ -35,16 +35,18 @@ def to_whole_number(text, type_: str = "bigint") -> Column:
     return F.coalesce(c.try_cast(type_), c.try_cast("double").try_cast(type_))
 
 
-def conform_types(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
+def conform_types(df: DataFrame, spec: list[tuple[str, str]], lenient: bool = False) -> DataFrame:
     """Select ``spec``'s columns by name, cast to its types.
 
     Text going into a non-text column is first blanked to NULL, so a logged-out
     ``userId = ''`` becomes NULL; quoted digits convert as numbers.  A target
     of ``decimal(18,0)`` is rounded half away from zero through ``double``.
     ``epoch_ms`` reads epoch milliseconds into a UTC ``timestamp_ntz``.
-    Missing source columns give NULLs of the target type.
+    Missing source columns give NULLs of the target type.  A value that does not
+    convert is an error, or NULL if ``lenient``.
     """
     types = dict(df.dtypes)
+    cast = (lambda c, kind: c.try_cast(kind)) if lenient else (lambda c, kind: c.cast(kind))
     out = []
     for name, target in spec:
         if name not in types:
@@ -55,14 +57,11 @@ def conform_types(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
         if types[name] == "string" and target != "string":
             c = F.nullif(c, F.lit(""))
         if target == "epoch_ms":
-            c = epoch_ms_to_timestamp(c.cast("double").cast("bigint")
-                                      if types[name] == "string" else c.cast("bigint"))
+            c = epoch_ms_to_timestamp(cast(cast(c, "double"), "bigint") if types[name] == "string" else cast(c, "bigint"))
         elif target.startswith("decimal"):
-            c = c.cast("double").cast(target)
-        elif target in ("int", "bigint") and types[name] == "string":
-            c = c.cast(target)
+            c = cast(cast(c, "double"), target)
         else:
-            c = c.cast(target)
+            c = cast(c, target)
         out.append(c.alias(name))
     return df.select(*out)
 
@@ -125,12 +124,18 @@ def file_row_ordinal(df: DataFrame, file_col: str, block_col: str, seq_col: str,
     if method == "window":
         w = Window.partitionBy(file_col).orderBy(block_col, seq_col)
         return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
-    splits = df.groupBy(file_col, block_col).agg(F.min(seq_col).alias("_first"),
-                                                 F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = splits.select(file_col, block_col, "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (df.join(F.broadcast(offsets), [file_col, block_col])
+    return number_by_split(df, df, file_col, block_col, seq_col, name)
+
+
+def number_by_split(rows: DataFrame, lines: DataFrame, file_col: str = "file_path", block_col: str = "split_start",
+                    seq_col: str = "scan_id", name: str = "line_no") -> DataFrame:
+    """``rows``, some of ``lines``, with their 0-based position among all lines of their file.
+
+    The columns are those of :func:`file_row_ordinal`.  If ``lines`` is a stored table, the input is not read again.
+    """
+    splits = lines.groupBy(file_col, block_col).agg(F.min(seq_col).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(file_col, block_col, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (rows.join(F.broadcast(offsets), [file_col, block_col])
             .withColumn(name, (F.col("_before") + F.col(seq_col) - F.col("_first")).cast("int"))
             .drop("_first", "_before"))

@@ -9,15 +9,16 @@ from encore.jobs.common import new_store, table
 from encore.operators.sinks import reload_table
 from encore.schemas import (REFRESH_EVENTS_SPEC, REFRESH_SONGS_SPEC, WAREHOUSE_EVENTS_SPEC,
                             WAREHOUSE_SONGS_SPEC)
-from encore.sources.staging import quarantine_lines, stage_json_by_name, stage_json_by_paths
+from encore.sources.staging import parse_events, quarantine_lines, stage_json_by_name, staged_rows, unstaged_rows
 
 
 def _stage_events(spark: SparkSession, data_dir: str, job: str, spec) -> DataFrame:
     lines = table(spark, data_dir, "log_lines")
     store = new_store(spark, job)
-    reload_table(store, "quarantine", quarantine_lines(lines))
-    reload_table(store, "staging_events", stage_json_by_paths(lines, spec))
-    return store.read("staging_events")
+    reload_table(store, "parsed_log", parse_events(lines, spec, keep=["file_path", "line_no"]))
+    parsed = store.read("parsed_log")
+    reload_table(store, "quarantine", unstaged_rows(parsed).select("file_path", "line_no", "reason"))
+    return staged_rows(parsed).drop("file_path", "line_no")
 
 
 def refresh_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ writer per table is assumed; there is no transaction across tables.
 
 from __future__ import annotations
 
+import hashlib
 import re
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import fs
 from encore.functions.keys import surrogate_key
@@ -27,6 +28,9 @@ from encore.operators.relational import first_per_key, last_per_key
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
+# Key of the column metadata in which the files of a bucketed table name its buckets.
+_BUCKETED = "bucketed"
+
 INSERT_MODES = ("append", "truncate_insert")
 
 
@@ -84,7 +88,30 @@ class TableStore:
         reader = self.spark.read.options(**options)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.format(fmt).load(p)
+        df = reader.format(fmt).load(p)
+        buckets = _bucketing(df)
+        return self.spark.table(self._catalogued(p, df.schema, buckets)) if buckets else df
+
+    def _catalog_name(self, path: str) -> str:
+        """The name of a bucketed table; it follows from the path, so every session uses the same one."""
+        return "encore_" + hashlib.sha256(fs.qualify(self.spark, path).encode()).hexdigest()[:32]
+
+    def _catalogued(self, path: str, schema: T.StructType, buckets: dict) -> str:
+        """The name of the bucketed table in ``path``, after making sure that the catalog has it.
+
+        A session whose catalog lacks it registers the files again, with the buckets that they name.
+        """
+        table = self._catalog_name(path)
+        if self.spark.catalog.tableExists(table):
+            self.spark.catalog.refreshTable(table)
+            return table
+        quoted = lambda names: ", ".join(f"`{c}`" for c in names)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        ordered = f"SORTED BY ({quoted(buckets['sort_by'])})" if buckets["sort_by"] else ""
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({quoted(buckets['by'])}) {ordered} "
+                       f"INTO {buckets['number']} BUCKETS LOCATION '{location}'")
+        return table
 
     def write(self, name: str, df_or_sql, mode: str = "overwrite", partition_by: list[str] | None = None,
               sort_within: list[str] | None = None, fmt: str = "parquet", spread: str = "size",
@@ -110,7 +137,7 @@ class TableStore:
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
-        df = _as_frame(self.spark, df_or_sql)
+        df = _plain(_as_frame(self.spark, df_or_sql))
         target = self.path(name) if mode == "append" else None
         if target is None:
             target = self._next_version_path(name)
@@ -118,6 +145,9 @@ class TableStore:
         else:
             writer_mode = "append"
             if fmt == "parquet":
+                buckets = _bucketing(self.spark.read.parquet(target))
+                if buckets:
+                    return self.write_bucketed(name, df, buckets["number"], buckets["by"], ids=ids, mode="append")
                 df = self._fitting(name, df, partition_by or [])
         if partition_by and spread == "values":
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -134,12 +164,13 @@ class TableStore:
         writer.save(target)
         return target
 
-    def _fitting(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
+    def _fitting(self, name: str, df: DataFrame, partition_by: list[str] = (), ids: str | None = None) -> DataFrame:
         """``df`` in the table's column order; raises unless it has the table's columns and types.
 
-        Folder names do not tell a partition column's type, so those are compared by name only.
+        Folder names do not tell a partition column's type, so those are compared by name only.  The
+        column ``ids`` is left out, as it is added later.
         """
-        stored, new = ({f.name: "" if f.name in partition_by else f.dataType.simpleString() for f in d.schema}
+        stored, new = ({f.name: "" if f.name in partition_by else f.dataType.simpleString() for f in d.schema if f.name != ids}
                        for d in (self.read(name), df))
         if stored != new:
             differ = sorted({c for c, _ in stored.items() ^ new.items()})
@@ -172,27 +203,56 @@ class TableStore:
         return True
 
     def write_bucketed(self, name: str, df: DataFrame, buckets: int, by: list[str],
-                       sort_by: list[str] | None = None, ids: str | None = None) -> str:
-        """A new version bucketed by ``by`` and sorted by ``sort_by`` within each bucket.
+                       sort_by: list[str] | None = None, ids: str | None = None, mode: str = "overwrite") -> str:
+        """Write a table bucketed by ``by`` and sorted by ``sort_by`` within each bucket.
 
-        Written through a catalog table so the bucketing is recorded; joins and
-        aggregations on ``by`` over that table then need no shuffle.  ``ids`` is as for
-        :meth:`write`.
+        :meth:`read` returns it through the catalog, so aggregations on ``by``, and joins on it with a
+        table of as many buckets, need no shuffle.  ``append`` adds rows in the buckets that the
+        table has (``buckets``, ``by`` and ``sort_by`` then count for a first load only) and raises
+        ``ValueError``, before it writes, if columns or types differ.  ``ids`` is as for :meth:`write`.
         """
+        target = self.path(name) if mode == "append" else None
+        if target is None:
+            return self._create_bucketed(name, df, {"number": buckets, "by": by, "sort_by": sort_by or []}, ids)
+        stored = self.spark.read.parquet(target)
+        layout = _bucketing(stored)
+        if not layout:
+            raise ValueError(f"table {name} is not bucketed")
+        df = self._fitting(name, df, ids=ids).repartition(layout["number"], *layout["by"])
+        if ids:
+            top = stored.agg(F.max(ids)).first()[0]
+            df = surrogate_key(df, ids, 0 if top is None else top + 1)
+        df.select(*stored.columns).write.insertInto(self._catalogued(target, stored.schema, layout))
+        return target
+
+    def _create_bucketed(self, name: str, df: DataFrame, layout: dict, ids: str | None) -> str:
         target = self._next_version_path(name)
-        table = f"encore_{re.sub(r'[^0-9A-Za-z_]', '_', name)}_{uuid.uuid4().hex[:16]}"
         # Hash-partition on the bucket key first, the same way bucketing hashes,
         # so each task writes one file per bucket instead of one per bucket per task.
-        df = df.repartition(buckets, *by)
+        df = _plain(df).repartition(layout["number"], *layout["by"])
         if ids:
             df = surrogate_key(df, ids)
-        writer = df.write.format("parquet").bucketBy(buckets, *by).option("path", target)
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
-        writer.saveAsTable(table)
+        writer = (df.withMetadata(layout["by"][0], {_BUCKETED: layout}).write.format("parquet")
+                  .bucketBy(layout["number"], *layout["by"]).option("path", target))
+        if layout["sort_by"]:
+            writer = writer.sortBy(*layout["sort_by"])
+        writer.saveAsTable(self._catalog_name(target))
         return target
 
 
+def _bucketing(df: DataFrame) -> dict | None:
+    """The buckets that a table's files name: their ``number``, what they are ``by`` and sorted by."""
+    return next((f.metadata[_BUCKETED] for f in df.schema if _BUCKETED in f.metadata), None)
+
+
+def _plain(df: DataFrame) -> DataFrame:
+    """``df`` without what its columns say of the buckets of the table that they come from."""
+    for f in df.schema:
+        if _BUCKETED in f.metadata:
+            df = df.withMetadata(f.name, {k: v for k, v in f.metadata.items() if k != _BUCKETED})
+    return df
+
+
 def write_parquet(store: TableStore, name: str, df: DataFrame) -> str:
     """Overwrite an unpartitioned table."""
     return store.write(name, df, "overwrite")
@@ -295,23 +355,23 @@ def bucket_filter(values: dict[str, tuple[object, str]], buckets: int | None) ->
     return cond
 
 
-def write_distributed(store: TableStore, name: str, df: DataFrame, dist_key: str | None,
-                      sort_key: str | None, buckets: int | None = None, ids: str | None = None) -> str:
+def write_distributed(store: TableStore, name: str, df: DataFrame, dist_key: str | None, sort_key: str | None,
+                      buckets: int | None = None, ids: str | None = None, mode: str = "overwrite") -> str:
     """Place rows by a distribution key and order them by a sort key.
 
     With a distribution key the table is bucketed on it (co-located joins and
     aggregations), in ``buckets`` buckets, by default as many as the session's
     shuffle partitions so that bucket size follows the cluster's sizing.  With
     only a sort key it is range-partitioned and sorted, so min/max statistics
-    let scans skip files.  ``ids`` is as for :meth:`TableStore.write`.
+    let scans skip files.  Rows that are appended are placed in the same way.
+    ``ids`` is as for :meth:`TableStore.write`.
     """
     if dist_key:
         buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        return store.write_bucketed(name, df, buckets, [dist_key], [sort_key] if sort_key else None, ids)
+        return store.write_bucketed(name, df, buckets, [dist_key], [sort_key] if sort_key else None, ids, mode)
     if sort_key:
-        ranged = df.repartitionByRange(sort_key).sortWithinPartitions(sort_key)
-        return store.write(name, ranged, "overwrite", ids=ids)
-    return store.write(name, df, "overwrite", ids=ids)
+        df = df.repartitionByRange(sort_key).sortWithinPartitions(sort_key)
+    return store.write(name, df, mode, ids=ids)
 
 
 def reset_tables(store: TableStore, specs: dict[str, str]) -> None:

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators.quality import QualityError
 from encore.operators.sinks import TableStore
@@ -482,3 +483,43 @@ def test_first_warehouse_load_may_append(spark, inputs):
     store = warehouse.load_warehouse_star(spark, *inputs, fresh_work_dir(spark, "test-first-append"), reset=False)
     ids = [r.songplay_id for r in warehouse.read_songplays(store).collect()]
     assert len(ids) == len(set(ids)) == 4
+
+
+def test_every_load_stages_lines_strictly(spark, inputs):
+    """Of these made-up lines, two are plays: one with quoted numbers, one as the log has them."""
+    songs, _ = inputs
+    logs = tempfile.mkdtemp(prefix="encore-odd-lines-")
+    good = json.dumps({k: play(ts=1541106106796)[k] for k in LOG_KEYS})
+    lines = [good[:60], good.replace('"sessionId": 139', '"sessionId": "139"').replace("796,", "797,"), "", good + " x", good,
+             good.replace('"sessionId": 139', '"sessionId": "many"')]
+    with open(os.path.join(logs, "2018-11-01-events.json"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    loads = [lake.build_lake_star, warehouse.load_warehouse_star, refresh.reload_refresh_star, oltp.merge_oltp_star]
+    for load in loads:
+        store = load(spark, songs, logs, fresh_work_dir(spark, "test-odd-lines"))
+        bad = {(r.line_no, r.reason) for r in store.read("quarantine").collect()}
+        assert bad == {(0, "not_json"), (2, "empty"), (3, "not_json"), (5, "bad_value")}
+        fact = store.read("songplays").where("song_id = 'SO1'").select("session_id").collect()
+        assert [r.session_id for r in fact] == [139, 139], load.__name__
+
+
+def test_bucketed_tables_need_no_shuffle_before_and_after_an_append(spark, inputs):
+    songs, logs = inputs
+    store = warehouse.load_warehouse_star(spark, songs, logs, fresh_work_dir(spark, "test-buckets"))
+
+    def plans():
+        fact, time = store.read("songplays"), store.read("time")
+        grouped, joined = fact.groupBy("start_time").count(), fact.join(time.hint("merge"), "start_time")
+        return grouped.count(), joined.count(), [d._jdf.queryExecution().executedPlan().toString() for d in (grouped, joined)]
+
+    n, joined, before = plans()
+    ids = {r.songplay_id for r in store.read("songplays").collect()}
+    warehouse.load_warehouse_star(spark, songs, logs, store.root, reset=False)
+    for table in spark.catalog.listTables():   # a later session starts with an empty catalog
+        if table.name.startswith("encore_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    n_after, joined_after, after = plans()
+    assert (n_after, joined_after) == (n, 4 * joined) and ids < {r.songplay_id for r in store.read("songplays").collect()}
+    assert all("Exchange" not in p and "Bucketed: true" in p for p in before + after)
+    with pytest.raises(ValueError, match="level is string there and int here"):
+        store.write("songplays", store.read("songplays").withColumn("level", F.lit(1)), "append")
