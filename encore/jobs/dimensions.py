@@ -8,6 +8,8 @@ written, read back.
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from encore.operators.merges import merge_artists, merge_songs, merge_users
 from encore.operators.quality import check_unique
 from encore.operators.relational import filter_plays, preview as preview_rows
 from encore.operators.sinks import load_dimension as load_dim
+from encore.operators.sinks import load_from_select as insert_selected
 from encore.schemas import REFRESH_EVENTS_SPEC, REFRESH_SONGS_SPEC
 
 SONGS_SCHEMA = "song_id string, title string, duration double, year int, artist_id string"
@@ -426,3 +429,28 @@ FROM song_records r JOIN pick p
   ON r.title = p.title AND r.artist_name = p.artist_name AND r.duration = p.duration
 WHERE r.song_id IS NOT NULL
 """
+
+
+CATALOGUE_ARTISTS = """
+SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+FROM {song_records} WHERE artist_id IS NOT NULL
+"""
+
+
+def load_from_select(spark: SparkSession, data_dir: str, target: str = "stored_artists", select: str = CATALOGUE_ARTISTS) -> DataFrame:
+    """Append what a SELECT gives to a stored table, column by column in order; returns the table as written.
+
+    The text names tables of the data set in braces, as in ``FROM {song_records}``.
+    """
+    store = seeded_store(spark, data_dir, "load_from_select", {target: target})
+    named = {name for _, name, _, _ in Formatter().parse(select) if name}
+    insert_selected(store, target, select, **{name: table(spark, data_dir, name) for name in named})
+    return store.read(target)
+
+
+LOAD_FROM_SELECT_SQL = """
+SELECT artist_id, name, location, latitude, longitude FROM stored_artists
+UNION ALL
+(SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+ FROM song_records WHERE artist_id IS NOT NULL)
+"""

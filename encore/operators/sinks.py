@@ -115,12 +115,14 @@ class TableStore:
 
     def write(self, name: str, df_or_sql, mode: str = "overwrite", partition_by: list[str] | None = None,
               sort_within: list[str] | None = None, fmt: str = "parquet", spread: str = "size",
-              ids: str | None = None, **options) -> str:
+              ids: str | None = None, by_position: bool | None = None, **options) -> str:
         """Write a table and return the folder written.
 
         ``overwrite`` writes a new version; ``append`` adds files to the current
         version (or starts the first) and raises ``ValueError``, before it writes, if
-        the columns or their types differ from the table's.  ``partition_by`` gives a Hive-style
+        the columns or their types differ from the table's.  Rows given as SQL text, or any with
+        ``by_position``, go into a table that exists as ``INSERT INTO`` puts them there: see
+        :func:`in_columns_of`.  ``partition_by`` gives a Hive-style
         folder per value.  How rows reach the writing tasks first:
 
         * ``spread="size"`` (default): rebalanced on the partition columns; AQE
@@ -138,6 +140,8 @@ class TableStore:
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
         df = _plain(_as_frame(self.spark, df_or_sql))
+        if by_position or by_position is None and isinstance(df_or_sql, str):
+            df = in_columns_of(self.read(name).schema, df) if self.exists(name) and fmt == "parquet" else df
         target = self.path(name) if mode == "append" else None
         if target is None:
             target = self._next_version_path(name)
@@ -240,6 +244,29 @@ class TableStore:
         return target
 
 
+def in_columns_of(table: T.StructType, df: DataFrame) -> DataFrame:
+    """``df`` with its n-th column as the table's n-th, in that column's name and type.
+
+    Raises ``ValueError`` if there are more or fewer columns.  A value that its column cannot hold (text that is no
+    number, a number out of range) fails the job that writes the rows; Spark then commits none of them.
+    """
+    if len(df.columns) != len(table):
+        raise ValueError(f"{len(df.columns)} columns for a table of {len(table)}: {', '.join(table.names)}")
+    numbered = df.toDF(*[f"c{i}" for i in range(len(table))])
+    columns = []
+    for source, target in zip(numbered.schema, table):
+        value = F.col(source.name)
+        if source.dataType != target.dataType:
+            converted, shown = value.try_cast(target.dataType), F.coalesce(value.cast("string"), F.lit(""))
+            lost = value.isNotNull() & converted.isNull()
+            if isinstance(target.dataType, T.FloatType):
+                lost = lost | (F.abs(converted) == float("inf")) & (F.abs(value.try_cast("double")) != float("inf"))
+            error = F.raise_error(F.concat(F.lit(f"column {target.name} of type {target.dataType.simpleString()} cannot hold "), shown))
+            value = F.when(lost, error.cast(target.dataType)).otherwise(converted)
+        columns.append(value.alias(target.name))
+    return numbered.select(*columns)
+
+
 def _bucketing(df: DataFrame) -> dict | None:
     """The buckets that a table's files name: their ``number``, what they are ``by`` and sorted by."""
     return next((f.metadata[_BUCKETED] for f in df.schema if _BUCKETED in f.metadata), None)
@@ -281,6 +308,15 @@ def insert_append(store: TableStore, name: str, df_or_sql) -> str:
     return store.write(name, df_or_sql, "append")
 
 
+def load_from_select(store: TableStore, name: str, select: str, **tables: DataFrame) -> str:
+    """Append the result of a SELECT to a table by column position.
+
+    ``tables`` gives the DataFrames that the text names in braces: ``SELECT id FROM {songs}``.  See
+    :func:`in_columns_of` for what is refused; the table then stays as it was.
+    """
+    return store.write(name, store.spark.sql(select, **tables), "append", by_position=True)
+
+
 def reload_table(store: TableStore, name: str, df_or_sql, partition_by: list[str] | None = None) -> str:
     """Empty the table, then load it (a new version)."""
     return store.write(name, df_or_sql, "overwrite", partition_by=partition_by)

@@ -11,6 +11,7 @@ from encore.jobs import dimensions as d
 from encore.jobs import facts
 from encore.jobs import lookups as lk
 from encore.jobs import quality as q
+from encore.jobs import reports
 from encore.jobs import staging as st
 from conftest import assert_same_rows
 
@@ -30,12 +31,16 @@ CASES = [
     (d.time_from_fact_refresh, d.TIME_FROM_FACT_REFRESH_SQL),
     (d.songplay_id_repeats, d.SONGPLAY_ID_REPEATS_SQL),
     (d.load_dimension, d.LOAD_DIMENSION_SQL),
+    (d.load_from_select, d.LOAD_FROM_SELECT_SQL),
     (d.oltp_users_merge, d.OLTP_USERS_MERGE_SQL),
     (d.oltp_songs_merge, d.OLTP_SONGS_MERGE_SQL),
     (d.oltp_artists_merge, d.OLTP_ARTISTS_MERGE_SQL),
     (d.preview, d.PREVIEW_SQL),
     (d.find_song, d.FIND_SONG_SQL),
     (facts.songplays_sorted, facts.SONGPLAYS_SORTED_SQL),
+    (reports.song_popularity, reports.SONG_POPULARITY_SQL),
+    (reports.track_match_report, reports.TRACK_MATCH_REPORT_SQL),
+    (reports.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
     (q.quality_gate, q.QUALITY_GATE_SQL),
     (q.check_not_null, q.CHECK_NOT_NULL_SQL),
     (q.check_unique, q.CHECK_UNIQUE_SQL),
