@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.functions.keys import surrogate_key
 from encore.jobs.common import table
 from encore.operators import dimensions as dims
-from encore.operators.facts import lake_fact_rows
+from encore.operators.facts import LAKE_COLUMNS, lake_fact_rows
 from encore.operators.relational import sort_composite
 
 
 def songplays_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with a song of its title, ordered by user and session, to read one listener's history at a stretch.
 
-    user_id is text and sorts as such, so "10" comes before "8"; NULL comes first.
+    user_id is text and sorts as such, so "10" comes before "8"; NULL comes first.  songplay_id grows along.
     """
     songs = dims.songs_distinct(table(spark, data_dir, "song_records"))
-    return sort_composite(lake_fact_rows(table(spark, data_dir, "activity_log"), songs), ["user_id", "session_id"])
+    ordered = sort_composite(lake_fact_rows(table(spark, data_dir, "activity_log"), songs), ["user_id", "session_id"])
+    return surrogate_key(ordered).select(*LAKE_COLUMNS)
 
 
+# Without songplay_id, whose values are free.
 SONGPLAYS_SORTED_SQL = """
 WITH songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records),
      plays AS (SELECT *, make_timestamp(ts * 1000) AS t FROM activity_log WHERE page = 'NextSong')

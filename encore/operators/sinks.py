@@ -31,6 +31,9 @@ _VERSION = re.compile(r"^v(\d{6})$")
 # Key of the column metadata in which the files of a bucketed table name its buckets.
 _BUCKETED = "bucketed"
 
+# What text starts with in a folder name if it could not stand there as it is.
+_MARK = "\x01"
+
 INSERT_MODES = ("append", "truncate_insert")
 
 
@@ -88,10 +91,18 @@ class TableStore:
         reader = self.spark.read.options(**options)
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.format(fmt).load(p)
+        df = _from_folders(reader.format(fmt).load(p), self._folder_columns(p))
         buckets = _bucketing(df)
         return self.spark.table(self._catalogued(p, df.schema, buckets)) if buckets else df
 
+    def _folder_columns(self, path: str) -> list[str]:
+        """The columns whose values are folder names, outermost first."""
+        found = []
+        while (folder := next((d for d in fs.child_dirs(self.spark, path) if "=" in d), None)):
+            found.append(folder.split("=")[0])
+            path = f"{path}/{folder}"
+        return found
+
     def _catalog_name(self, path: str) -> str:
         """The name of a bucketed table; it follows from the path, so every session uses the same one."""
         return "encore_" + hashlib.sha256(fs.qualify(self.spark, path).encode()).hexdigest()[:32]
@@ -153,6 +164,7 @@ class TableStore:
                 if buckets:
                     return self.write_bucketed(name, df, buckets["number"], buckets["by"], ids=ids, mode="append")
                 df = self._fitting(name, df, partition_by or [])
+        df = _for_folders(df, partition_by or [])
         if partition_by and spread == "values":
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartition(tasks, *partition_by)
@@ -196,6 +208,7 @@ class TableStore:
         if done is not None and done >= version:
             return False
         target = self.version_path(name, max([version, *[n + 1 for n in self._numbers(name)]]))
+        df = _for_folders(df, partition_by or [])
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         if sort_within:
@@ -244,6 +257,25 @@ class TableStore:
         return target
 
 
+def _for_folders(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Text in ``columns`` as it can stand in folder names, where '' and NULL would share one.
+
+    '' becomes a mark, and text that starts with the mark gets another one.
+    """
+    for c in columns:
+        if isinstance(df.schema[c].dataType, T.StringType):
+            df = df.withColumn(c, F.when((F.col(c) == "") | F.col(c).startswith(_MARK), F.concat(F.lit(_MARK), c)).otherwise(F.col(c)))
+    return df
+
+
+def _from_folders(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Undoes :func:`_for_folders`; a filter on such a column still skips folders."""
+    for c in columns:
+        if c in df.columns and isinstance(df.schema[c].dataType, T.StringType):
+            df = df.withColumn(c, F.when(F.col(c).startswith(_MARK), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)))
+    return df
+
+
 def in_columns_of(table: T.StructType, df: DataFrame) -> DataFrame:
     """``df`` with its n-th column as the table's n-th, in that column's name and type.
 

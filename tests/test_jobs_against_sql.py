@@ -37,7 +37,6 @@ CASES = [
     (d.oltp_artists_merge, d.OLTP_ARTISTS_MERGE_SQL),
     (d.preview, d.PREVIEW_SQL),
     (d.find_song, d.FIND_SONG_SQL),
-    (facts.songplays_sorted, facts.SONGPLAYS_SORTED_SQL),
     (reports.song_popularity, reports.SONG_POPULARITY_SQL),
     (reports.track_match_report, reports.TRACK_MATCH_REPORT_SQL),
     (reports.user_level_history, reports.USER_LEVEL_HISTORY_SQL),
@@ -77,6 +76,14 @@ def test_not_null_gate_fails_only_on_nulls(spark, data_root):
     assert q.gate_not_null(clean).count() == 1
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sorted_plays_match_sql_and_have_ids(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    rows = facts.songplays_sorted(spark, data_dir)
+    assert_same_rows(rows.drop("songplay_id"), data_dir, facts.SONGPLAYS_SORTED_SQL)
+    assert rows.select("songplay_id").distinct().count() == rows.count()
+
+
 def test_sorted_plays_follow_user_text_then_session(spark, data_root):
     rows = facts.songplays_sorted(spark, os.path.join(data_root, "sf0.001")).collect()
     keys = [(r.user_id or "", r.session_id or 0) for r in rows]

@@ -129,3 +129,15 @@ def test_appends_must_fit_the_table(spark):
         with pytest.raises(ValueError, match="do not fit table users"):
             store.write("users", spark.range(2).selectExpr(*wrong), "append")
     assert sorted(tuple(r) for r in store.read("users").collect()) == [(0, "free"), (0, "paid"), (1, "free"), (1, "paid")]
+
+
+def test_folder_values_keep_empty_text_and_null_apart(spark):
+    store = TableStore(spark, fresh_work_dir(spark, "test-folders"))
+    rows = [("", 1), (None, 2), ("AR/1=%", 3), ("\x01", 4), ("\x01x", 5), (" ", 6)]
+    df = spark.createDataFrame(rows, "artist_id string, n int")
+    store.write("songs", df, partition_by=["artist_id"])
+    store.write("songs", df, "append", partition_by=["artist_id"])
+    read = store.read("songs", schema="n int, artist_id string")
+    assert sorted(map(str, (tuple(r) for r in read.select("artist_id", "n").collect()))) == sorted(str(r) for r in rows * 2)
+    plan = read.where("artist_id = ''")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and read.where("artist_id = ''").count() == 2
