@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from encore.session import fresh_work_dir
@@ -24,6 +25,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
+    # Arrow keeps the memory of tables that were collected and dropped, such as training rows, until told.
+    pa.default_memory_pool().release_unused()
     return spark.read.schema(df.schema).parquet(path)
 
 
