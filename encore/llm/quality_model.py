@@ -20,6 +20,8 @@ from encore.llm.tables import sized, staged
 RATED_TEXTS = 8_000
 WORD_BITS, PART_BITS = 18, 16
 SIZE = (1 << WORD_BITS) + (1 << PART_BITS)
+# Bytes of text that a task rates at once; each takes about 40 bytes meanwhile.
+RATED_BYTES = 1 << 22
 STEPS, BATCH, RATE = 600, 128, 0.1
 
 
@@ -65,7 +67,7 @@ def graded(docs: DataFrame, model: GradeModel, wanted: int, text_column: str = "
     @F.arrow_udf("struct<expected:double,tail:double>")
     def rate(texts: pa.Array) -> pa.Array:
         parts = [_rated(b.column("text"), sent.value, wanted)
-                 for b in w.chunks(iter([pa.record_batch({"text": texts})]), "text")]
+                 for b in w.chunks(iter([pa.record_batch({"text": texts})]), "text", RATED_BYTES)]
         expected, tail = (np.concatenate([p[k] for p in parts]) if parts else np.zeros(0) for k in (0, 1))
         return pa.StructArray.from_arrays([pa.array(expected), pa.array(tail)], ["expected", "tail"])
 
