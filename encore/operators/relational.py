@@ -98,9 +98,13 @@ def lookup_first_match(plays: DataFrame, songs: DataFrame, artists: DataFrame) -
     The catalogue is first reduced to one row per track, so the left join can
     match at most one row per play.
     """
-    tracks = track_index(songs, artists).select(
-        F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
-        F.col("duration").alias("_d"), "song_id", "artist_id")
+    return lookup_track(plays, track_index(songs, artists))
+
+
+def lookup_track(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """:func:`lookup_first_match` with the rows of :func:`track_index` at hand."""
+    tracks = tracks.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
+                           F.col("duration").alias("_d"), "song_id", "artist_id")
     return (plays.join(tracks, (plays["song"] == tracks["_t"]) & (plays["artist"] == tracks["_a"])
                        & (plays["length"] == tracks["_d"]), "left")
             .drop("_t", "_a", "_d"))

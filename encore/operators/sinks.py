@@ -126,7 +126,7 @@ class TableStore:
 
     def write(self, name: str, df_or_sql, mode: str = "overwrite", partition_by: list[str] | None = None,
               sort_within: list[str] | None = None, fmt: str = "parquet", spread: str = "size",
-              ids: str | None = None, by_position: bool | None = None, **options) -> str:
+              ids: str | None = None, by_position: bool | None = None, schema=None, **options) -> str:
         """Write a table and return the folder written.
 
         ``overwrite`` writes a new version; ``append`` adds files to the current
@@ -146,7 +146,8 @@ class TableStore:
 
         ``ids`` names a column of unique row numbers to add.  They are given in the
         tasks that write, after the last shuffle, so a task that runs again cannot
-        give its ids to other rows.
+        give its ids to other rows.  ``schema`` tells the columns of a table that has folders but
+        perhaps no rows yet, whose files cannot tell them.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -160,10 +161,10 @@ class TableStore:
         else:
             writer_mode = "append"
             if fmt == "parquet":
-                buckets = _bucketing(self.spark.read.parquet(target))
+                buckets = _bucketing(self.read(name, schema))
                 if buckets:
                     return self.write_bucketed(name, df, buckets["number"], buckets["by"], ids=ids, mode="append")
-                df = self._fitting(name, df, partition_by or [])
+                df = self._fitting(name, df, partition_by or [], schema=schema)
         df = _for_folders(df, partition_by or [])
         if partition_by and spread == "values":
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -180,14 +181,14 @@ class TableStore:
         writer.save(target)
         return target
 
-    def _fitting(self, name: str, df: DataFrame, partition_by: list[str] = (), ids: str | None = None) -> DataFrame:
+    def _fitting(self, name: str, df: DataFrame, partition_by: list[str] = (), ids: str | None = None, schema=None) -> DataFrame:
         """``df`` in the table's column order; raises unless it has the table's columns and types.
 
         Folder names do not tell a partition column's type, so those are compared by name only.  The
         column ``ids`` is left out, as it is added later.
         """
         stored, new = ({f.name: "" if f.name in partition_by else f.dataType.simpleString() for f in d.schema if f.name != ids}
-                       for d in (self.read(name), df))
+                       for d in (self.read(name, schema), df))
         if stored != new:
             differ = sorted({c for c, _ in stored.items() ^ new.items()})
             raise ValueError(f"rows do not fit table {name}: " + ", ".join(

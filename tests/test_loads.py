@@ -14,6 +14,7 @@ from encore.operators.quality import QualityError
 from encore.operators.sinks import TableStore
 from encore.plans import lake, lookup, oltp, refresh, warehouse
 from encore.operators.dimensions import songs_distinct
+from encore.operators.relational import track_index
 from encore.session import fresh_work_dir
 from encore.sources.files import file_manifest, read_csv_dir, read_json_tree, read_song_tree
 from encore.streaming import session_items, songplays, users
@@ -128,16 +129,31 @@ def test_oltp_merge_rerun_and_day_by_day(spark, inputs):
         ("songs", "title"): 0, ("artists", "name"): 0}
 
     def state(store):
-        return {n: sorted(map(str, store.read(n).drop("songplay_id").collect()))
-                for n in ("songplays", "users", "songs", "artists", "time")}
+        tables = {n: store.read(n) for n in ("users", "songs", "artists", "time")} | {"songplays": oltp.read_songplays(store)}
+        return {n: sorted(map(str, df.drop("songplay_id").collect())) for n, df in tables.items()}
 
     before = state(once)
     oltp.merge_oltp_star(spark, songs, logs, once.root)
     assert state(once) == before
-    daily = TableStore(spark, fresh_work_dir(spark, "test-oltp-daily")).root
-    for day in ("2018/11/2018-11-01-events.json", "2018/11/2018-11-02-events.json"):
-        store = oltp.merge_oltp_star(spark, songs, logs, daily, log_files=[day])
-    assert state(store) == before
+    daily = fresh_work_dir(spark, "test-oltp-daily")
+    store = oltp.merge_oltp_star(spark, songs, logs, daily, log_files=["2018/11/2018-11-01-events.json"])   # stopped before it was entered
+    ids = {(r.file_path, r.line_no): r.songplay_id for r in oltp.read_songplays(store).collect()}
+    for _ in range(2):
+        oltp.merge_daily(spark, songs, logs, daily)
+        assert state(store) == before
+    later = {(r.file_path, r.line_no): r.songplay_id for r in oltp.read_songplays(store).collect()}
+    assert ids.items() < later.items() and len(set(later.values())) == len(later)
+
+
+def test_merging_a_file_reads_one_folder_of_the_fact(spark, inputs):
+    store = oltp.merge_daily(spark, *inputs, fresh_work_dir(spark, "test-oltp-parts"))
+    parts = {r.file_path: r.part for r in store.read("songplays", oltp.FACT_SCHEMA).select("file_path", "part").distinct().collect()}
+    assert len(set(parts.values())) == 2
+    for path, part in parts.items():
+        keys = oltp.stored_keys(store, [part])
+        assert {r.file_path for r in keys.collect()} == {path}
+        plan = keys._jdf.queryExecution().executedPlan().toString()
+        assert "(part#" in plan.split("PartitionFilters")[1] and f"= {part})" in plan
 
 
 def test_lookup_extract_round_trip(spark, tmp_path):
@@ -383,7 +399,7 @@ def test_fact_plans_have_no_single_partition_step(spark, small):
     events = table(spark, small, "activity_log")
     records = table(spark, small, "song_records")
     for df in (refresh_fact(spark, small), facts.songplays_lake(events, dm.songs_distinct(records)),
-               facts.songplays_oltp(events, dm.songs_first(records), dm.artists_first(records)),
+               facts.songplays_oltp(events, track_index(dm.songs_first(records), dm.artists_first(records))),
                dm.users_latest(events), dm.time_first(events)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan
