@@ -25,8 +25,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """One document of each group of near copies, that with the smallest id; a repeated row stays once.
 
     Documents are told apart by id and text, so different texts stay, also if they have one id or none.
+    An id that only one document has stands for it as it is.  Copies mostly have higher ids than what they were made
+    from, and the search compares texts with the one of the lowest first.
     """
-    rows = docs.withColumn("row_", F.xxhash64("doc_id", "text"))
+    shared = docs.where("doc_id >= 0").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared_"))
+    below_all_ids = F.xxhash64("doc_id", "text").bitwiseOR(F.lit(-(1 << 63)))
+    rows = docs.join(sized(staged(shared, "shared_ids")), "doc_id", "left").withColumn("row_", F.when(
+        (F.col("doc_id") >= 0) & F.col("shared_").isNull(), F.col("doc_id")).otherwise(below_all_ids)).drop("shared_")
     groups = staged(jaccard_join.similar_texts(rows, "row_").select("row_", "component_id"), "groups")
     copies = groups.where("component_id != row_")
     members = copies.unionByName(copies.select(F.col("component_id").alias("row_"), "component_id").distinct())
