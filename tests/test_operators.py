@@ -8,7 +8,7 @@ from encore.functions import conform_types
 from encore.operators import dimensions as dims
 from encore.operators import facts, keyed, quality
 from encore.operators.merges import merge_artists, merge_facts, merge_songs, merge_users
-from encore.operators.relational import lookup_first_match, preview
+from encore.operators.relational import lookup_first_match, preview, track_index
 from encore.operators.sinks import TableStore, insert_ignore, load_dimension, upsert
 from encore.schemas import REFRESH_EVENTS_SPEC, REFRESH_SONGS_SPEC
 from encore.session import fresh_work_dir
@@ -72,7 +72,7 @@ def test_repeated_line_collapses_only_in_warehouse(spark):
     assert facts.songplays_lake(log_df(spark, plays), records_df(spark, recs)).count() == 2
     assert _refresh(spark, plays, recs).count() == 2
     songs, artists = dims.songs_first(records_df(spark, recs)), dims.artists_first(records_df(spark, recs))
-    assert facts.songplays_oltp(log_df(spark, plays), songs, artists).count() == 2
+    assert facts.songplays_oltp(log_df(spark, plays), track_index(songs, artists)).count() == 2
 
 
 def test_user_changing_level(spark):
