@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, and identifiers that are learnt from the words around known ones.
 
-Addresses, card and phone numbers that fixed patterns find are the seeds.  The words around them, together with
-the shape or the broad class of the identifier, become patterns; patterns that mostly surround known identifiers vouch for the other
+Addresses, card and phone numbers that fixed patterns find are the seeds, and so are secrets (keys, tokens and
+passwords) that are assigned to a name that says so.  The words around them, together with the shape or the broad class of the identifier, become patterns; patterns that mostly surround known identifiers vouch for the other
 tokens they surround, which in turn vouch for more patterns.  The graph of patterns and tokens is scored round by
 round with joins and sums.  All calculations are DataFrame columns.
 """
@@ -14,6 +14,7 @@ from encore.llm.tables import sized, staged
 from encore.llm.text_columns import ascii_lower, let
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 OTHER = "other"
 # Characters that stand for a blank, dash or dot inside an identifier, so that each pattern is one run of a
 # character class and no text, however long, makes the matcher recurse or retry.
@@ -21,6 +22,10 @@ INNER = "\ue000"
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D@0-9]*+[@0-9][^\x20\x09-\x0D]*+"
 # A blank between the short groups of digits of one number, as in (555) 123 4567.
 IN_NUMBER = r"(?<=(?<![0-9])[0-9]{1,4}\)?) (?=\(?[0-9]{2,4}(?![0-9]))"
+# The last run of 16 characters or more that a key may have, with what follows it in a token.
+OPAQUE = r"(?<![A-Za-z0-9_+/-])([A-Za-z0-9_+/-]{16,}+=*+)[^A-Za-z0-9_]*+$"
+# Names that a secret is assigned to, as in api_key = "..." or token: ...
+SECRET_NAME = r"(?i)(token|secret|password|passwd|pwd|key)[\"'`]?\s*[=:]>?\s*[\"'`]?$"
 FEW_TEXTS = 100_000
 LOCAL, LABEL = "A-Za-z0-9_%+-", "A-Za-z0-9-"
 
@@ -95,8 +100,8 @@ def _is_card(match: Column) -> Column:
 
 
 def in_order(spans: Column) -> Column:
-    """By start, then kind as listed in KINDS."""
-    rank = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind)
+    """By start, then kind as listed in KINDS, secrets last."""
+    rank = lambda kind: F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), kind)
     rows = F.array_sort(F.transform(spans, lambda m: F.struct(m["start"], rank(m["kind"]).alias("rank"), m["end"], m["kind"])))
     return F.transform(rows, lambda m: F.struct(m["start"], m["kind"], m["end"]))
 
@@ -111,6 +116,9 @@ def with_spans(docs: DataFrame, text_column: str = "text", name: str = "pii", ro
     kind, with one unknown token added, and patterns of fewer than ``support`` tokens have none.  A token that no
     fixed pattern found scores as its best pattern; a number that failed the card check is known to be something else.  After ``rounds`` rounds, candidates with a pattern of a score
     of ``trust`` or more are learnt, unless they touch a fixed span.  A null text has no spans.
+
+    A token that ends in a long run of letters and digits may be a secret.  Its one pattern is the word before the
+    run, and runs assigned to a name like ``token`` or ``api_key`` are known secrets, which ``learnt`` lists too.
     """
     text = F.col(text_column)
     rows = docs.withColumn("fixed_", found_spans(text)).withColumn("key_", F.xxhash64(text))
@@ -123,13 +131,22 @@ def with_spans(docs: DataFrame, text_column: str = "text", name: str = "pii", ro
     word = lambda gap, at: ascii_lower(F.regexp_replace(F.element_at(F.split(spaced(gap), " "), at), r"\W+", ""))
     before, after = word("t.gap", -1), F.coalesce(word("t.after", 1), F.lit(""))
     broad = F.when(before != "", _class(core))
+    tail = F.when(~F.col("t.match").contains("@"), F.regexp_extract("t.match", OPAQUE, 0))
+    run = F.regexp_extract(tail, OPAQUE, 1)
+    opaque = F.coalesce(run.rlike("[0-9]") & run.rlike("[A-Za-z]"), F.lit(False))
+    lead = F.right(F.concat("t.gap", F.left("t.match", F.length("t.match") - F.length(tail))), F.lit(40))
+    held = held.select("*", F.when(opaque, F.struct(
+        run.alias("run"), (F.col("t.end") - F.length(tail)).alias("start"), lead.alias("lead"))).alias("s"))
+    start = F.coalesce("s.start", "t.start")
+    end = F.coalesce(F.col("s.start") + F.length("s.run"), "t.end")
+    named = ascii_lower(F.regexp_extract("s.lead", r"(\w+)\W*$", 1))
     refused = F.when(_digits(core).between(14, 19) & ~core.rlike(f"[^0-9{INNER}-]"), OTHER)
     edges = staged(held.select(
-        "key_", "t.start", "t.end", F.xxhash64(core).alias("token"),
-        F.coalesce(F.get(meets, F.lit(0))["kind"], refused).alias("seed"),
-        F.explode(F.array_compact(F.array(
+        "key_", start.alias("start"), end.alias("end"), F.xxhash64(F.coalesce("s.run", core)).alias("token"),
+        F.coalesce(F.when(F.col("s.lead").rlike(SECRET_NAME), SECRET), F.get(meets, F.lit(0))["kind"], refused).alias("seed"),
+        F.explode(F.when(F.col("s").isNotNull(), F.array(F.xxhash64(named, F.lit(SECRET)))).otherwise(F.array_compact(F.array(
             F.xxhash64(before, _shape(core)), F.when(broad.isNotNull(), F.xxhash64(before, broad, F.lit(1))),
-            F.when(broad.isNotNull() & (after != ""), F.xxhash64(before, broad, after, F.lit(2)))))).alias("pattern")), "candidates")
+            F.when(broad.isNotNull() & (after != ""), F.xxhash64(before, broad, after, F.lit(2))))))).alias("pattern")), "candidates")
 
     graph = staged(edges.groupBy("pattern", "token").agg(F.max("seed").alias("seed")), "graph")
     sizes = staged(graph.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= support), "patterns")
@@ -143,7 +160,8 @@ def with_spans(docs: DataFrame, text_column: str = "text", name: str = "pii", ro
         scores = told.unionByName(seeds).groupBy("token", "kind").agg(F.max("score").alias("score"))
     trusted = patterns.where(F.col("score") >= trust).groupBy("pattern").agg(F.max(F.struct("score", "kind")).alias("best"))
     learnt = edges.where("seed is null").join(trusted, "pattern").groupBy("key_", "start", "end").agg(F.max("best").alias("best"))
-    learnt = learnt.select("key_", "start", "best.kind", "end").groupBy("key_").agg(
+    secrets = edges.where(F.col("seed") == SECRET).select("key_", "start", F.lit(SECRET).alias("kind"), "end")
+    learnt = learnt.select("key_", "start", "best.kind", "end").unionByName(secrets).groupBy("key_").agg(
         F.collect_set(F.struct("start", "kind", "end")).alias("learnt_"))
     rows = rows.join(sized(staged(learnt, "learnt"), FEW_TEXTS), "key_", "left")
     none = F.array().cast("array<struct<start:int,kind:string,end:int>>")

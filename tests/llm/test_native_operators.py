@@ -117,3 +117,16 @@ def test_new_forms_are_learnt_in_known_contexts(spark):
     df = spark.createDataFrame(list(enumerate([*known, *new, *clean])), "doc_id int, text string")
     masked = {r.doc_id: r.text for r in personal_data.redacted(df).collect()}
     assert [masked[i] for i in range(len(known), len(masked))] == [*new.values(), *clean]
+
+
+def test_secrets_are_found_by_name_and_by_context(spark):
+    # Keys and tokens are made up for the test.
+    key = lambda i: f"{i:02d}ab{'0f3e' * 8}{i:02d}c"
+    known = [f'é the token = "{key(i)}" here' for i in range(8)] + [f"bearer {key(i)} sent" for i in range(8)]
+    new = {f"Bearer {key(50)}, then": "Bearer [secret], then", f"api_key={key(51)}": "api_key=[secret]",
+           f'a | token = "{key(52)}"### b': 'a | token = "[secret]"### b'}
+    clean = [f"commit {key(60 + i)} merged" for i in range(5)] + ["the token = 12 coins", "key: value", "a1" * 30_000, None, ""]
+    df = spark.createDataFrame(list(enumerate([*known, *new, *clean])), "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in personal_data.redacted(df).collect()}
+    assert [masked[i] for i in range(len(known), len(masked))] == [*new.values(), *clean]
+    assert all("[secret]" in masked[i] for i in range(len(known)))
