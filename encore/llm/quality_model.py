@@ -2,6 +2,9 @@
 
 One set of weights scores a text, and ordered thresholds on that score separate the grades.  The model gives
 each text its expected grade and the probability of reaching a wanted grade, by which texts are selected.
+
+Most features are shares of a text, in which a few rare words drown.  So words that tell one grade from the higher
+ones by themselves, such as insults, also count by their mean weight, however long the text is.
 """
 
 from __future__ import annotations
@@ -23,13 +26,18 @@ SIZE = (1 << WORD_BITS) + (1 << PART_BITS)
 # Bytes of text that a task rates at once; each takes about 40 bytes meanwhile.
 RATED_BYTES = 1 << 22
 STEPS, BATCH, RATE = 600, 128, 0.1
+# A telling word is in this many rated texts, and this many standard deviations off its expected number in a grade.
+TELLING_TEXTS, TELLING_DEVIATIONS = 20, 10
+# What the telling words of a text count together, where its shares add up to 1.
+TELLING_VALUE = 2
 
 
 class GradeModel(NamedTuple):
-    """``weights`` of the hashed words, then of the hashed character triples; ascending ``thresholds``."""
+    """``weights`` of the hashed words, the hashed character triples and the ``telling`` words; ascending ``thresholds``."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    telling: np.ndarray
 
 
 def fit(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -45,15 +53,25 @@ def fit(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_col
         rated = rated.where(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 40)) < int((1 << 40) * limit / count))
     texts = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text")).where("text is not null")
     rated = texts.join(sized(staged(rated, "ratings")), "key").select("key", "grade", "text")
-    table = rated.mapInArrow(_collected, "key string, grade int, slots array<int>, shares array<float>").toArrow()
+    table = rated.mapInArrow(_collected, "key string, grade int, slots array<int>, shares array<float>, terms array<bigint>").toArrow()
     table = table.take(pa.compute.sort_indices(table, [("key", "ascending"), ("grade", "ascending")]))
     grades = table.column("grade").to_numpy()
     if not len(grades):
-        return GradeModel(np.zeros(SIZE, np.float32), np.zeros(0))
+        return GradeModel(np.zeros(SIZE, np.float32), np.zeros(0), np.zeros(0, w.U64))
     slots = table.column("slots").combine_chunks()
     first = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(slots).to_numpy())))
-    return _fitted(slots.flatten().to_numpy(), table.column("shares").combine_chunks().flatten().to_numpy(),
-                   first, grades, seed)
+    terms = table.column("terms").combine_chunks()
+    rows = np.repeat(np.arange(len(grades)), pa.compute.list_value_length(terms).to_numpy())
+    terms = terms.flatten().to_numpy().view(w.U64)
+    telling = _telling(terms, rows, grades)
+    at, held = _places(terms, telling)
+    n = np.bincount(rows[held], minlength=len(grades))
+    # Each text's telling words follow its other features.
+    ends = np.repeat(first[1:], n)
+    slots = np.insert(slots.flatten().to_numpy(), ends, at[held] + SIZE)
+    shares = np.insert(table.column("shares").combine_chunks().flatten().to_numpy(), ends, TELLING_VALUE / np.repeat(n, n))
+    weights, thresholds = _fitted(slots, shares, first + np.concatenate(([0], np.cumsum(n))), grades, seed, SIZE + len(telling))
+    return GradeModel(weights, thresholds, telling)
 
 
 def graded(docs: DataFrame, model: GradeModel, wanted: int, text_column: str = "text",
@@ -87,11 +105,47 @@ def _pooled(texts: pa.Array) -> tuple[w.Words, np.ndarray, np.ndarray]:
     return w.words(texts), (codes * np.uint32(2654435761)) >> np.uint32(32 - PART_BITS), offsets
 
 
+def _telling(terms: np.ndarray, rows: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """The sorted words that occur in one grade far more or less often than in the higher ones."""
+    words, place, texts = np.unique(terms, return_inverse=True, return_counts=True)
+    frequent = np.flatnonzero(texts >= TELLING_TEXTS)
+    number = np.full(len(words), -1)
+    number[frequent] = np.arange(len(frequent))
+    place = number[place]
+    own, place = grades[rows[place >= 0]], place[place >= 0]
+    picked = np.zeros(len(frequent), bool)
+    for grade in range(int(grades.max())):
+        share = np.mean(grades[grades >= grade] == grade) if (grades >= grade).any() else 0.0
+        among = np.bincount(place[own >= grade], minlength=len(frequent))
+        off = np.abs(np.bincount(place[own == grade], minlength=len(frequent)) - among * share)
+        picked |= (among >= TELLING_TEXTS) & (off > TELLING_DEVIATIONS * np.sqrt(among * share * (1 - share)))
+    return words[frequent[picked]]
+
+
+def _places(terms: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each term stands among the telling words, and whether it does."""
+    if not len(telling):
+        return np.zeros(len(terms), np.int64), np.zeros(len(terms), bool)
+    at = np.minimum(np.searchsorted(telling, terms), len(telling) - 1)
+    return at, telling[at] == terms
+
+
+def _told(texts: pa.Array, model: GradeModel) -> np.ndarray:
+    """The mean weight of each text's telling words, every word once, times what such words count."""
+    found = w.words(texts, w.SIGNS)
+    at, held = _places(found.hashes, model.telling)
+    rows = np.repeat(np.arange(len(texts)), found.counts())[held]
+    once = np.unique(rows * max(len(model.telling), 1) + at[held])
+    rows, at = np.divmod(once, max(len(model.telling), 1))
+    return np.bincount(rows, model.weights[SIZE + at], len(texts)) * TELLING_VALUE / np.maximum(np.bincount(rows, minlength=len(texts)), 1)
+
+
 def _collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's slots with their share among its words or its character triples."""
+    """Each text's slots with their share among its words or its character triples, and its distinct words."""
     for batch in w.chunks(batches, "text"):
         found, parts, offsets = _pooled(batch.column("text"))
-        slots, shares, rows = [], [], []
+        words = w.words(batch.column("text"), w.SIGNS)
+        slots, shares, terms, rows = [], [], [], []
         for i in range(batch.num_rows):
             own = (found.hashes[found.first[i]:found.first[i + 1]] >> w.U64(64 - WORD_BITS)).astype(np.int64)
             if not own.size:
@@ -100,21 +154,25 @@ def _collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b, m = np.unique(parts[offsets[i]:max(offsets[i] + 1, offsets[i + 1] - 2)], return_counts=True)
             slots.append(np.concatenate((a, b + (1 << WORD_BITS))).astype(np.int32))
             shares.append(np.concatenate((n / n.sum(), m / m.sum())).astype(np.float32))
+            terms.append(np.unique(words.hashes[words.first[i]:words.first[i + 1]]))
             rows.append(i)
         if rows:
             ends = np.concatenate(([0], np.cumsum([len(s) for s in slots]))).astype(np.int32)
+            last = np.concatenate(([0], np.cumsum([len(t) for t in terms]))).astype(np.int32)
             picked = batch.take(pa.array(rows))
             yield pa.record_batch({
                 "key": picked.column("key").cast(pa.string()), "grade": picked.column("grade"),
                 "slots": pa.ListArray.from_arrays(ends, np.concatenate(slots)),
-                "shares": pa.ListArray.from_arrays(ends, np.concatenate(shares))})
+                "shares": pa.ListArray.from_arrays(ends, np.concatenate(shares)),
+                "terms": pa.ListArray.from_arrays(last, w.signed(np.concatenate(terms)))})
 
 
-def _fitted(slots: np.ndarray, shares: np.ndarray, first: np.ndarray, grades: np.ndarray, seed: int) -> GradeModel:
-    """Likelihood ascent with per-weight step sizes over small batches of texts."""
+def _fitted(slots: np.ndarray, shares: np.ndarray, first: np.ndarray, grades: np.ndarray, seed: int,
+            size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds by likelihood ascent with per-weight step sizes over small batches of texts."""
     top = int(grades.max())
     order = np.random.default_rng(seed)
-    weights, seen = np.zeros(SIZE), np.full(SIZE, 1e-8)
+    weights, seen = np.zeros(size), np.full(size, 1e-8)
     start = np.array([np.clip(np.mean(grades <= k), 0.01, 0.99) for k in range(top)])
     thresholds, moved = np.log(start / (1 - start)), np.full(top, 1e-2)
     for _ in range(STEPS if top else 0):
@@ -128,7 +186,7 @@ def _fitted(slots: np.ndarray, shares: np.ndarray, first: np.ndarray, grades: np
         y, each = grades[rows], np.arange(BATCH)
         low, high = edges[each, y], edges[each, y + 1]
         slope = low + high - 1
-        gradient = np.bincount(own, np.repeat(slope, counts) * values, SIZE) / BATCH
+        gradient = np.bincount(own, np.repeat(slope, counts) * values, size) / BATCH
         seen += gradient ** 2
         weights += RATE * 5 * gradient / np.sqrt(seen)
         share = np.maximum(high - low, 1e-9)
@@ -137,10 +195,11 @@ def _fitted(slots: np.ndarray, shares: np.ndarray, first: np.ndarray, grades: np
         np.add.at(shift, y, -low * (1 - low) / share)
         moved += (shift[1:-1] / BATCH) ** 2
         thresholds = np.maximum.accumulate(thresholds + RATE * shift[1:-1] / BATCH / np.sqrt(moved))
-    return GradeModel(weights.astype(np.float32), thresholds)
+    return weights.astype(np.float32), thresholds
 
 
 def _rated(texts: pa.Array, model: GradeModel, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    told = _told(texts, model)
     found, parts, offsets = _pooled(texts)
     counts, lengths = found.counts(), np.maximum(np.diff(offsets) - 2, 1)
 
@@ -149,7 +208,7 @@ def _rated(texts: pa.Array, model: GradeModel, wanted: int) -> tuple[np.ndarray,
         return (sums[np.minimum(start + n, len(values))] - sums[start]) / np.maximum(n, 1)
 
     scores = mean(model.weights[(found.hashes >> w.U64(64 - WORD_BITS)).astype(np.int64)], found.first[:-1], counts)
-    scores += mean(model.weights[parts.astype(np.int64) + (1 << WORD_BITS)], offsets[:-1], lengths)
+    scores += mean(model.weights[parts.astype(np.int64) + (1 << WORD_BITS)], offsets[:-1], lengths) + told
     above = 1 / (1 + np.exp(np.clip(model.thresholds - scores[:, None], -700, 700)))
     above[counts == 0] = 0
     tail = above[:, wanted - 1] if 0 < wanted <= above.shape[1] else np.where(counts > 0, float(wanted <= 0), 0.0)

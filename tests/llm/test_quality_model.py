@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from encore.llm import quality_model as q
@@ -13,10 +15,11 @@ def test_held_out_grades(spark, data_root):
     grades = labels.select("doc_id", q.grade_of(F.col("quality"), F.col("toxic")).alias("grade"))
     model = q.fit(docs, grades.where("doc_id % 3 != 0"))
     assert list(model.thresholds) == sorted(model.thresholds)
-    rated = q.graded(docs.join(grades.where("doc_id % 3 = 0"), "doc_id"), model, 2)
+    rated = q.graded(docs.join(grades.where("doc_id % 3 = 0"), "doc_id"), model, 2).cache()
     kept = {r.grade: r.kept for r in rated.groupBy("grade").agg(
         F.avg((F.col("rating.tail") >= 0.5).cast("int")).alias("kept")).collect()}
-    assert kept[2] > 0.99 and kept[0] < 0.4
+    assert kept[2] > 0.99 and kept[0] < 0.4 and kept[1] < 0.5
+    assert rated.where("lang = 'en' AND grade = 1 AND rating.tail >= 0.5").count() == 0
 
 
 def test_odd_texts(spark):
@@ -32,3 +35,13 @@ def test_odd_texts(spark):
     assert q.graded(df.limit(0), model, 1, name="q").collect() == []
     none = q.fit(df.limit(0), df.select("doc_id", "grade"))
     assert all(tuple(r.q) == (0.0, 0.0) for r in q.graded(df, none, 1, name="q").collect())
+
+
+def test_a_few_telling_words_decide_long_texts(spark):
+    # Made-up ratings: every other text has one of three insults among 300 random words.
+    plain = lambda i: " ".join(f"w{random.Random(1000 * i + k).randrange(5000)}" for k in range(300))
+    rows = [(i, plain(i) + (f" {('fool', 'Dolt', 'knave')[i % 3]}, " if i % 2 else ""), i % 2) for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, insult int")
+    grades = df.select("doc_id", (1 - F.col("insult")).alias("grade"))
+    out = q.graded(df.where("doc_id >= 800"), q.fit(df, grades.where("doc_id < 800")), 1)
+    assert out.where((F.col("rating.tail") >= 0.5) == (F.col("insult") == 1)).count() == 0
