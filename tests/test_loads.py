@@ -145,6 +145,17 @@ def test_oltp_merge_rerun_and_day_by_day(spark, inputs):
     assert ids.items() < later.items() and len(set(later.values())) == len(later)
 
 
+def test_bundled_catalogue_merges_like_its_files(spark, inputs):
+    songs, logs = inputs
+    bundles = fresh_work_dir(spark, "test-bundles")
+    read_song_tree(spark, songs).coalesce(1).write.json(bundles)
+    stores = [oltp.merge_oltp_star(spark, songs, logs, fresh_work_dir(spark, "test-oltp-files")),
+              oltp.merge_oltp_star(spark, bundles, logs, fresh_work_dir(spark, "test-oltp-bundled"), bundled=True)]
+    for name in ("songs", "artists"):
+        files, bundled = (sorted(map(str, store.read(name).collect())) for store in stores)
+        assert files == bundled and files
+
+
 def test_merging_a_file_reads_one_folder_of_the_fact(spark, inputs):
     store = oltp.merge_daily(spark, *inputs, fresh_work_dir(spark, "test-oltp-parts"))
     parts = {r.file_path: r.part for r in store.read("songplays", oltp.FACT_SCHEMA).select("file_path", "part").distinct().collect()}
