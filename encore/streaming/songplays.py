@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import fs
-from encore.functions.keys import dense_ids
 from encore.operators.facts import LAKE_COLUMNS, lake_fact_rows
 from encore.streaming.sources import log_stream
 
-# Ids of batch b are b * 2**40 + 0, 1, 2, ...: room for 2**40 rows per batch and
-# 2**23 batches in a signed 64-bit id.
-BATCH_ID_SHIFT = 40
+# An id holds the batch (23 bits), the task that wrote the row (12 bits) and the row's number there (28 bits).
+BATCH_ID_SHIFT, TASK_ID_SHIFT = 40, 28
 
 FACT_SCHEMA = ("songplay_id bigint, start_time timestamp_ntz, user_id string, level string, "
                "song_id string, artist_id string, session_id bigint, location string, "
@@ -35,6 +33,15 @@ def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
     return [path for path in attempts if fs.exists(spark, f"{path}/_SUCCESS")]
 
 
+def with_ids(rows: DataFrame, base: int) -> DataFrame:
+    """``rows`` with a unique songplay_id from ``base`` up, given by the tasks that write them, so no row is moved for it."""
+    seen = F.monotonically_increasing_id()
+    task, number = F.shiftright(seen, 33), seen.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = number < (1 << TASK_ID_SHIFT)
+    return rows.coalesce(1 << (BATCH_ID_SHIFT - TASK_ID_SHIFT)).withColumn("songplay_id", F.when(
+        fits, F.lit(base) + F.shiftleft(task, TASK_ID_SHIFT) + number).otherwise(F.raise_error("a task has too many plays to number").cast("long")))
+
+
 def batch_writer(spark: SparkSession, songs: DataFrame, table_path: str):
     """The foreachBatch function that appends one batch of fact rows.
 
@@ -46,9 +53,7 @@ def batch_writer(spark: SparkSession, songs: DataFrame, table_path: str):
         folder, lo = f"{table_path}/batch={batch_id}", batch_id << BATCH_ID_SHIFT
         if complete_attempts(spark, folder):
             return
-        rows = lake_fact_rows(batch, songs, carry=("file_path", "_block"))
-        order = [c for c in LAKE_COLUMNS if c != "songplay_id"]
-        numbered = dense_ids(rows, "songplay_id", ["file_path", "_block"], order, base=lo)
+        numbered = with_ids(lake_fact_rows(batch, songs), lo)
         (numbered.select(*LAKE_COLUMNS).write.partitionBy("year", "month")
          .parquet(f"{folder}/attempt={uuid.uuid4().hex}"))
 
