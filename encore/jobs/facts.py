@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.functions.keys import surrogate_key
-from encore.jobs.common import table
+from encore.jobs.common import new_store, table
 from encore.operators import dimensions as dims
 from encore.operators.facts import LAKE_COLUMNS, lake_fact_rows
-from encore.operators.relational import sort_composite
+from encore.operators.relational import sort_composite, tasks_for
+
+# Plays that one task sorts at a time.
+SORTED_ROWS = 200_000
 
 
 def songplays_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +19,12 @@ def songplays_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
     user_id is text and sorts as such, so "10" comes before "8"; NULL comes first.  songplay_id grows along.
     """
+    store = new_store(spark, "songplays_sorted")
     songs = dims.songs_distinct(table(spark, data_dir, "song_records"))
-    ordered = sort_composite(lake_fact_rows(table(spark, data_dir, "activity_log"), songs), ["user_id", "session_id"])
+    store.write("songplays", lake_fact_rows(table(spark, data_dir, "activity_log"), songs))
+    rows = store.read("songplays")
+    # The start time lets tasks share a very long session.
+    ordered = sort_composite(rows, ["user_id", "session_id", "start_time"], tasks_for(rows, SORTED_ROWS))
     return surrogate_key(ordered).select(*LAKE_COLUMNS)
 
 

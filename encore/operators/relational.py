@@ -149,9 +149,17 @@ def sort_rows(df: DataFrame, col: str, descending: bool = False) -> DataFrame:
     return df.orderBy(F.col(col).desc() if descending else F.col(col).asc())
 
 
-def sort_composite(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Global sort by several columns, each in its own type's order."""
-    return df.orderBy(*cols)
+def sort_composite(df: DataFrame, cols: list[str], tasks: int | None = None) -> DataFrame:
+    """Global sort by several columns, each in its own type's order.
+
+    With ``tasks``, so many tasks share the sort, whatever the session's shuffle partitions: see :func:`tasks_for`.
+    """
+    return df.repartitionByRange(tasks, *cols).sortWithinPartitions(*cols) if tasks else df.orderBy(*cols)
+
+
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """How many tasks to deal ``df`` to, so that each gets about ``rows`` rows and its memory doesn't grow with the table."""
+    return 1 + df.count() // rows
 
 
 def preview(df: DataFrame, key: str | list[str], n: int = 5) -> DataFrame:
