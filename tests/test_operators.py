@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.functions import conform_types
 from encore.operators import dimensions as dims
 from encore.operators import facts, keyed, quality
 from encore.operators.merges import merge_artists, merge_facts, merge_songs, merge_users
-from encore.operators.relational import lookup_first_match, preview, track_index
+from encore.operators.relational import lookup_first_match, preview, sort_composite, tasks_for, track_index
 from encore.operators.sinks import TableStore, insert_ignore, load_dimension, upsert
 from encore.schemas import REFRESH_EVENTS_SPEC, REFRESH_SONGS_SPEC
 from encore.session import fresh_work_dir
+from encore.streaming.songplays import with_ids
 from helpers import log_df, play, record, records_df
 
 
@@ -254,3 +256,25 @@ def test_where_the_plan_filters_the_log(spark, small):
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in plan
 
 
+def test_sort_is_shared_by_more_tasks_for_more_rows(spark):
+    rows = spark.range(1000).select(F.lit("7").alias("user_id"), F.lit(1).alias("session_id"), (F.col("id") * 7 % 1000).alias("start_time"))
+    tasks = tasks_for(rows, 100)
+    ordered = sort_composite(rows, ["user_id", "session_id", "start_time"], tasks)
+    sizes = [n for n in ordered.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+    assert len(sizes) > 8 and max(sizes) < 250
+    assert [r.start_time for r in ordered.collect()] == list(range(1000))
+
+
+def test_instants_are_told_apart_by_more_tasks_for_more_plays(spark, monkeypatch):
+    monkeypatch.setattr(dims, "INSTANTS", 100)
+    events = spark.range(2000).select(F.lit("NextSong").alias("page"), (F.col("id") % 1000 * 86_400_000).alias("ts"))
+    rows = dims.time_from_plays(events)
+    sizes = [n for n in rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+    assert sum(sizes) == 1000 and len(sizes) > 8 and max(sizes) < 250
+
+
+def test_stream_ids_need_no_shuffle(spark):
+    rows = with_ids(spark.range(0, 1000, 1, 7), 5 << 40)
+    ids = [r.songplay_id for r in rows.collect()]
+    assert len(set(ids)) == 1000 and min(ids) == 5 << 40 and max(ids) < 6 << 40
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
