@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from encore.llm.license_scan import NOTICES, licences
 
 
@@ -28,3 +30,13 @@ def test_wrapped_notices(spark):
     found = sorted((r.doc_id, r.paragraph, r.licence) for r in licences(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     second = [text.count("\n") + 4 for text in wrapped.values()]
     assert found == sorted((1000 + k, at, f) for k, f in enumerate(wrapped) for at in (1, second[k]))
+
+
+def test_every_paragraph_counts(spark):
+    kinds = F.array(*map(F.lit, ["the public version of this work", "any software", "in source form", "under other terms", "rain"]))
+    plain = spark.range(25_000).select("id", F.concat(F.lit("plain line "), "id", F.lit(" with "), F.get(kinds, F.pmod(F.hash("id"), F.lit(5)))).alias("text"))
+    notice = spark.createDataFrame([(-1, "Licensed under the MIT License.")], "id long, text string")
+    # Every text twice changes nothing in what the paragraphs are like.
+    once = plain.unionByName(notice)
+    a, b = ({r.probability for r in licences(rows, "id").collect()} for rows in (once, once.unionByName(once)))
+    assert max(a | b) - min(a | b) < 1e-6
