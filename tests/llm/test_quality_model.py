@@ -45,3 +45,13 @@ def test_a_few_telling_words_decide_long_texts(spark):
     grades = df.select("doc_id", (1 - F.col("insult")).alias("grade"))
     out = q.graded(df.where("doc_id >= 800"), q.fit(df, grades.where("doc_id < 800")), 1)
     assert out.where((F.col("rating.tail") >= 0.5) == (F.col("insult") == 1)).count() == 0
+
+
+def test_only_features_of_texts_reach_the_driver(spark, monkeypatch):
+    # Made-up ratings of texts whose words are all different, so no word tells anything.
+    df = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 500), k -> hex(1000 * id + k))) AS text", "int(id % 2) AS grade")
+    tables, collect = [], type(df).toArrow
+    monkeypatch.setattr(type(df), "toArrow", lambda rows: tables.append(collect(rows)) or tables[-1])
+    assert not len(q.fit(df, df).telling)
+    features = sum(len(x) for t in tables if "slots" in t.column_names for x in t.column("slots"))
+    assert features > 200 * 500 and sum(t.nbytes for t in tables) < 8.5 * features
