@@ -62,3 +62,18 @@ def test_passages_behind_edited_variants_and_common_lines(spark):
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
     found = {r.doc_id for r in p.repeated_passages(df).collect() if r.start <= 40 and r.start + r.length >= 100}
     assert {1000 * k + 501 for k in range(60)} <= found
+
+
+def test_near_copies_behind_edited_variants(spark):
+    # Made-up texts: six edited variants of a passage each, then two copies that differ from each other in two words only.
+    rows, pick = [], random.Random(7)
+    for k in range(60):
+        passage = text(k, 100)
+        for v in range(6):
+            edited = [word if pick.random() > 0.12 else "edited" + str(pick.random()) for word in passage]
+            rows.append((100 * k + v, text(pick.randrange(10**9), 30) + edited))
+        changed = [*passage[:33], "other", *passage[34:66], "words", *passage[67:]]
+        rows += [(100 * k + 50 + i, text(pick.randrange(10**9), 40) + t + text(pick.randrange(10**9), 40)) for i, t in enumerate((passage, changed))]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    found = {(r.doc_id, r.first_doc_id) for r in p.repeated_passages(df).collect() if r.start <= 40 and r.start + r.length >= 140}
+    assert {(100 * k + 51, 100 * k + 50) for k in range(60)} <= found
